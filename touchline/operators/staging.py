@@ -73,8 +73,11 @@ def _text(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
-def stage_matches(raw: DataFrame) -> DataFrame:
-    """One typed row per raw row: key, league, season, strict date, teams, goals, result."""
+def stage_matches(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per raw row: key, league, season, strict date, teams, goals, result.
+
+    `carry` names raw columns to pass through unchanged after the staged ones.
+    """
     return raw.select(
         surrogate_key("date", "hometeam", "awayteam").alias("match_id"),
         _text(raw, "league").alias("league"),
@@ -87,6 +90,7 @@ def stage_matches(raw: DataFrame) -> DataFrame:
         to_goals("ftag").alias("away_goals"),
         F.col("ftr").alias("result"),
         _text(raw, "extracted_at").alias("extracted_at"),
+        *[F.col(c) for c in carry],
     )
 
 
