@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import quality
+from touchline.session import ensure_checkpoint_dir
 from touchline.plans.inputs import MatchData
 
 
@@ -51,11 +52,13 @@ def unplayed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing-row counts of the nineteen declared tests."""
     data = MatchData.load(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    # each mart is built once and kept in the shared checkpoint folder for its several tests
     return quality.quality_report(
         {
             "stg_matches": data.staged,
-            "fct_league_standings": data.standings,
-            "fct_team_form": data.form,
-            "fct_top_scorers": data.scorers,
+            "fct_league_standings": data.standings.checkpoint(eager=True),
+            "fct_team_form": data.form.checkpoint(eager=True),
+            "fct_top_scorers": data.scorers.checkpoint(eager=True),
         }
     )

@@ -263,6 +263,10 @@ def feed_changes_between_runs(parsed: ParsedFeeds) -> DataFrame:
     """Matches added, removed or changed in each received file against the same path's
     latest earlier received file. A match is its (Date, HomeTeam, AwayTeam) texts; when a
     file repeats one, its last line counts.
+
+    Lines without both teams are dropped only at the end: a filter on parsed fields
+    would be pushed down next to the parser and make Spark parse every line again.
+    Rows with a null team never match across files, so dropping them last is exact.
     """
     ident = ["date", "home_team", "away_team"]
     rows = parsed.lines.select(
@@ -276,7 +280,7 @@ def feed_changes_between_runs(parsed: ParsedFeeds) -> DataFrame:
         field("FTHG").alias("fthg"),
         field("FTAG").alias("ftag"),
         field("FTR").alias("ftr"),
-    ).where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
+    )
     last = rows.groupBy("file_id", *ident).agg(
         F.max_by(F.struct("fthg", "ftag", "ftr"), "line_no").alias("v")
     )
@@ -329,4 +333,4 @@ def feed_changes_between_runs(parsed: ParsedFeeds) -> DataFrame:
         F.col("new.fthg").alias("new_fthg"),
         F.col("new.ftag").alias("new_ftag"),
         F.col("new.ftr").alias("new_ftr"),
-    ).where(F.col("change").isNotNull())
+    ).where(F.col("change").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
