@@ -12,7 +12,10 @@ WAREHOUSE_KEY = "spark.touchline.warehouse"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails clearly when none is configured."""
+    """The folder for intermediate data that every executor reaches.
+
+    That is spark.checkpoint.dir; a session without one uses a folder of its warehouse.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
@@ -22,7 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # SparkContext appends a per-application folder; its parent is the shared root
         return current.rstrip("/").rsplit("/", 1)[0]
-    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    own = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    spark.sparkContext.setCheckpointDir(own)
+    return own
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
