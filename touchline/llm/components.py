@@ -22,6 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the longest path. Null ends are ignored; no links give no rows.
     """
     links = links.select(F.col("a").alias("u"), F.col("b").alias("v")).where("u != v").distinct()
+    links = stored(links, "links")
     before = None
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
