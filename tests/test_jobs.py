@@ -5,14 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import defaultdict
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import normalise
 from touchline.operators import approx, history, marts, reports, staging
-from touchline.plans import feeds, refresh
+from touchline.plans import dashboard, feeds, matches, refresh, streams
 from touchline.plans.inputs import MatchData, read_input
+from touchline.sources.tables import current_version, read_slices
 from touchline.streaming import incremental
 
 
@@ -60,6 +62,116 @@ def test_upsert_equals_full_rebuild_and_merge_is_idempotent(spark, data_root):
     assert normalise(stored.select(*rebuilt.columns).collect()) == normalise(rebuilt.collect())
 
 
+def _tables(spark, data_root, raw=None, lines=None) -> str:
+    """A folder with the small input tables, some replaced; every table is a folder of files."""
+    folder = _fresh()
+    for name in ("leagues", "feed_files", "feed_lines", "match_rows"):
+        table = {"match_rows": raw, "feed_lines": lines}.get(name)
+        table = read_input(spark, os.path.join(data_root, "sf0.001"), name) if table is None else table
+        table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def _stored_marts(spark, tables, wh):
+    root = feeds._store(spark, tables, wh)
+    merged = refresh.merge_run_into_history(spark, tables, warehouse=wh)
+    for name in refresh.MART_TABLES:
+        rebuilt = refresh._build_mart(name, merged, marts.DEFAULT_AS_OF)
+        stored = read_slices(spark, f"{root}/sliced/{name}", rebuilt.schema)
+        yield name, normalise(stored.collect()), normalise(rebuilt.collect())
+
+
+def test_upsert_completes_a_run_that_stopped_between_marts(spark, data_root, monkeypatch):
+    tables, wh = _tables(spark, data_root), _fresh()
+    publish, calls = refresh.tables.publish_slices, []
+
+    def stop_at_third(*args):
+        calls.append(args)
+        if len(calls) == 3:  # the merge, the standings, then the form
+            raise OSError("stopped")
+        publish(*args)
+
+    monkeypatch.setattr(refresh.tables, "publish_slices", stop_at_third)
+    with pytest.raises(OSError):
+        refresh.upsert_mart_slices(spark, tables, warehouse=wh)
+    monkeypatch.undo()
+    refresh.upsert_mart_slices(spark, tables, warehouse=wh)
+    for name, stored, rebuilt in _stored_marts(spark, tables, wh):
+        assert stored and stored == rebuilt, name
+
+
+def test_merge_follows_match_rows_and_empties_slices(spark, data_root):
+    raw = read_input(spark, os.path.join(data_root, "sf0.001"), "match_rows")
+    lines = read_input(spark, os.path.join(data_root, "sf0.001"), "feed_lines")
+    files = read_input(spark, os.path.join(data_root, "sf0.001"), "feed_files")
+    run = files.where("run_id = 20270109 and status = 'ok' and league_code != 'RAL'")
+    file_id, code = run.orderBy("file_id").select("file_id", "league_code").first()
+    cut = lines.where((F.col("file_id") != file_id) | (F.col("line_no") == 1))
+    tables, wh = _tables(spark, data_root, raw.where("season < '2000'"), cut), _fresh()
+    first = refresh.merge_run_into_history(spark, tables, warehouse=wh).count()
+    raw.where("season >= '2000'").write.mode("append").parquet(f"{tables}/match_rows.parquet")
+    refresh.upsert_mart_slices(spark, tables, warehouse=wh)
+    merged = refresh.merge_run_into_history(spark, tables, warehouse=wh)
+    assert merged.count() > first
+    assert merged.where((F.col("season") == "2627") & (F.col("league_code") == code)).count() == 0
+    for name, stored, rebuilt in _stored_marts(spark, tables, wh):
+        assert stored == rebuilt, name
+
+
+def test_similar_paths_have_their_own_stores(spark):
+    ending = "/x" * 60
+    paths = ["/data/a/b", "/data/a-b", "/one" + ending, "/two" + ending]
+    assert len({feeds._store(spark, path, "/wh") for path in paths}) == 4
+
+
+def test_snapshots_have_their_own_headers(spark, data_root):
+    tables, wh = _tables(spark, data_root), _fresh()
+    feeds.write_snapshot(spark, tables, warehouse=wh)
+    for run_id in (20270107, 20270108):
+        path = current_version(spark, f"{feeds._store(spark, tables, wh)}/snapshots/run_id={run_id}")
+        header = set(spark.read.option("header", True).csv(path).columns)
+        assert header == set(feeds.ingest_feeds(spark, tables, run_id).columns) - {"run_id", "file_id", "line_no"}
+
+
+def test_registered_stream_reads_many_files_and_resumes(spark, data_root):
+    raw = read_input(spark, os.path.join(data_root, "sf0.001"), "match_rows")
+    tables, work = _tables(spark, data_root, raw.where("season < '2000'")), _fresh()
+    streams.streaming_standings(spark, tables, work)
+    raw.where("season >= '2000'").write.mode("append").parquet(f"{tables}/match_rows.parquet")
+    got = streams.streaming_standings(spark, tables, work)
+    want = marts.team_totals(staging.team_match_rows(staging.stage_matches(raw)))
+    assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
+    weeks = streams.streaming_weekly_goals(spark, tables)
+    assert weeks.agg(F.sum("total_goals")).first()[0] == MatchData(raw).features.agg(F.sum("total_goals")).first()[0]
+
+
+def test_empty_stream_gives_no_rows(spark, data_root):
+    raw = read_input(spark, os.path.join(data_root, "sf0.001"), "match_rows")
+    tables = _tables(spark, data_root, raw.limit(0))
+    assert streams.streaming_standings(spark, tables).count() == 0
+    assert streams.streaming_weekly_goals(spark, tables).count() == 0
+
+
+def test_marts_carry_the_given_time(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    as_of = datetime(2027, 2, 3, 4, 5, tzinfo=timezone.utc)
+    for job in (matches.team_form, matches.top_scorers, matches.league_standings):
+        stamps = job(spark, tables, as_of).select(F.unix_timestamp("calculated_at")).distinct().collect()
+        assert [r[0] for r in stamps] == [int(as_of.timestamp())]
+
+
+def test_season_is_filtered_before_ranking(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    league = read_input(spark, tables, "leagues").orderBy("league_code").first()["league_name"]
+    data = MatchData.load(spark, tables)
+    want = reports.standings_table(data.standings, "2526", [league])
+    assert normalise(dashboard.standings_table(spark, tables, "2526", [league]).collect()) == normalise(want.collect())
+    want = reports.mart_kpis(data.standings, data.scorers, "2526", [league])
+    assert normalise(dashboard.mart_kpis(spark, tables, "2526", [league]).collect()) == normalise(want.collect())
+    want = reports.top_scoring_teams(data.scorers, "2526", [league])
+    assert normalise(dashboard.top_scoring_teams(spark, tables, "2526", [league]).collect()) == normalise(want.collect())
+
+
 def test_streaming_survives_restart(spark, data_root):
     tables = os.path.join(data_root, "odd")
     raw = read_input(spark, tables, "match_rows")

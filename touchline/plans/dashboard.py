@@ -15,12 +15,12 @@ SEASON = reports.CURRENT_SEASON
 
 def standings_table(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
     """League table of a season for the selected leagues, short column names."""
-    return reports.standings_table(MatchData.load(spark, tables_dir).standings, season, leagues)
+    return reports.standings_table(MatchData.load(spark, tables_dir).of_season(season).standings, season, leagues)
 
 
 def attack_defence(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
     """Goals for, goals against and points per team of the selected leagues."""
-    return reports.attack_defence(MatchData.load(spark, tables_dir).standings, season, leagues)
+    return reports.attack_defence(MatchData.load(spark, tables_dir).of_season(season).team_totals, season, leagues)
 
 
 def overview_kpis(spark: SparkSession, tables_dir: str, leagues: Sequence[str] = ()) -> DataFrame:
@@ -30,8 +30,8 @@ def overview_kpis(spark: SparkSession, tables_dir: str, leagues: Sequence[str] =
 
 def mart_kpis(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
     """Headline figures from the marts alone."""
-    data = MatchData.load(spark, tables_dir)
-    return reports.mart_kpis(data.standings, data.scorers, season, leagues)
+    data = MatchData.load(spark, tables_dir).of_season(season)
+    return reports.mart_kpis(data.team_totals, data.team_totals.withColumnRenamed("goals_for", "total_goals"), season, leagues)
 
 
 def weekly_goal_trend(spark: SparkSession, tables_dir: str, leagues: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +56,7 @@ def home_away_averages(spark: SparkSession, tables_dir: str, leagues: Sequence[s
 
 def venue_goal_split(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
     """Home against away goals of each league's fifteen highest-scoring teams."""
-    return reports.venue_goal_split(MatchData.load(spark, tables_dir).scorers, season, leagues)
+    return reports.venue_goal_split(MatchData.load(spark, tables_dir).of_season(season).scorers, season, leagues)
 
 
 def team_stats(spark: SparkSession, tables_dir: str, leagues: Sequence[str] = ()) -> DataFrame:
@@ -101,12 +101,12 @@ def default_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standings_preview(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
     """Top five of each of the first three selected leagues."""
-    return reports.standings_preview(MatchData.load(spark, tables_dir).standings, season, leagues)
+    return reports.standings_preview(MatchData.load(spark, tables_dir).of_season(season).standings, season, leagues)
 
 
 def top_scoring_teams(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
     """Fifteen highest-scoring teams of each selected league."""
-    return reports.top_scoring_teams(MatchData.load(spark, tables_dir).scorers, season, leagues)
+    return reports.top_scoring_teams(MatchData.load(spark, tables_dir).of_season(season).scorers, season, leagues)
 
 
 def recent_matches(spark: SparkSession, tables_dir: str, leagues: Sequence[str] = ()) -> DataFrame:

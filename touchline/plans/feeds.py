@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from touchline import session
 from touchline.sources import feeds, tables
 from touchline.plans.inputs import read_input
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RUN = 20270109
 
 # column names of the raw match table, in order, as loaded from the feed header
@@ -74,30 +78,28 @@ def feed_changes_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame
 def _store(spark: SparkSession, tables_dir: str, warehouse: str | None) -> str:
     """Published tables of one input folder live in their own part of the warehouse."""
     root = warehouse or session.warehouse(spark)
-    tag = re.sub(r"[^0-9A-Za-z]+", "_", tables_dir.rstrip("/"))[-60:]
+    tag = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:32]
     return f"{root}/{tag}"
 
 
 def write_snapshot(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Write every run's combined feed rows as one CSV data set with a header.
+    """Write every run's combined feed rows as one CSV data set under a header of its own columns.
 
-    Each run's snapshot is its own slice, replaced only once the new one is complete;
-    a run with no received file writes nothing and keeps its earlier snapshot. The
-    rows written are counted by reading the snapshots back.
+    A run's earlier snapshot is replaced only once the new one is complete; a run with no
+    received file writes nothing and keeps it. Rows are counted by reading back what was
+    written. There is one run a day, and each is a job of its own.
     """
     ff, fl, lg = _feeds(spark, tables_dir)
-    rows = feeds.ingest_rows(feeds.parse_feeds(ff, fl, lg)).drop("file_id", "line_no")
     root = _store(spark, tables_dir, warehouse) + "/snapshots"
-    tables.publish_slices(rows, root, ["run_id"], fmt="csv", keep_keys=False, header=True, escape='"')
-    current = tables.read_slice_paths(spark, root)
-    runs = ff.select("run_id").distinct().withColumn("_slice", tables.slice_key(["run_id"]))
-    if current:
-        back = spark.read.option("header", True).option("escape", '"').csv(current)
-        counted = back.select(tables.slice_of_file().alias("_slice")).groupBy("_slice").count()
-        runs = runs.join(counted, "_slice", "left")
-    else:
-        runs = runs.withColumn("count", F.lit(None).cast("long"))
-    return runs.select("run_id", F.coalesce("count", F.lit(0)).cast("long").alias("rows_written"))
+    received = ff.groupBy("run_id").agg(F.bool_or(F.col("status") == "ok").alias("received")).collect()
+    written = []
+    for run_id, any_received in received:
+        if any_received:
+            rows = feeds.ingest_rows(feeds.parse_feeds(ff, fl, lg, run_id)).drop("run_id", "file_id", "line_no")
+            tables.publish_table(rows, f"{root}/run_id={run_id}", fmt="csv", header=True, escape='"')
+        back = tables.read_table(spark, f"{root}/run_id={run_id}", fmt="csv", header=True, escape='"')
+        written.append((run_id, 0 if back is None else back.count()))
+    return spark.createDataFrame(written, "run_id long, rows_written long")
 
 
 def gate(feed_files: DataFrame, parsed: feeds.ParsedFeeds, run_id: int) -> None:
@@ -133,4 +135,6 @@ def load_raw_table(
     rows = run_raw_rows(spark, tables_dir, run_id)
     root = _store(spark, tables_dir, warehouse) + "/raw_matches"
     tables.publish_table(align(rows, RAW_COLUMNS, keep_extra=True), root)
-    return align(tables.read_table(spark, root), RAW_COLUMNS, keep_extra=True)
+    loaded = align(tables.read_table(spark, root), RAW_COLUMNS, keep_extra=True)
+    log.info("run %s: %s rows loaded", run_id, loaded.count())
+    return loaded

@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import marts, staging
 
@@ -26,6 +27,10 @@ class MatchData:
     def load(cls, spark: SparkSession, tables_dir: str, as_of: datetime | None = marts.DEFAULT_AS_OF) -> "MatchData":
         return cls(read_input(spark, tables_dir, "match_rows"), as_of)
 
+    def of_season(self, season: str | None) -> "MatchData":
+        """The same frames over one season; its tables and ranks do not depend on other seasons."""
+        return self if season is None else MatchData(self.raw.where(F.col("season") == season), self.as_of)
+
     @cached_property
     def staged(self) -> DataFrame:
         return staging.stage_matches(self.raw)
@@ -38,6 +43,11 @@ class MatchData:
     def features(self) -> DataFrame:
         return staging.match_features(self.raw)
 
+    @cached_property
+    def team_totals(self) -> DataFrame:
+        """The standings without ranks, for reports that show none."""
+        return marts.team_totals(self.team_rows)
+
     @cached_property
     def standings(self) -> DataFrame:
         return marts.league_standings(self.team_rows, self.as_of)

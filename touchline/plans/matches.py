@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import reports
+from touchline.operators import marts, reports
 from touchline.plans.inputs import MatchData
 
 
@@ -23,20 +25,21 @@ def match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MatchData.load(spark, tables_dir).features
 
 
-def league_standings(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def league_standings(
+    spark: SparkSession, tables_dir: str, as_of: datetime | None = marts.DEFAULT_AS_OF
+) -> DataFrame:
     """League table of every season and league."""
-    data = MatchData.load(spark, tables_dir) if as_of is None else MatchData.load(spark, tables_dir, as_of)
-    return data.standings
+    return MatchData.load(spark, tables_dir, as_of).standings
 
 
-def team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+def team_form(spark: SparkSession, tables_dir: str, as_of: datetime | None = marts.DEFAULT_AS_OF) -> DataFrame:
     """Last five results of every team with a full window, ranked."""
-    return MatchData.load(spark, tables_dir).form
+    return MatchData.load(spark, tables_dir, as_of).form
 
 
-def top_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_scorers(spark: SparkSession, tables_dir: str, as_of: datetime | None = marts.DEFAULT_AS_OF) -> DataFrame:
     """Scoring table of every season and league with league and efficiency ranks."""
-    return MatchData.load(spark, tables_dir).scorers
+    return MatchData.load(spark, tables_dir, as_of).scorers
 
 
 def standings_zones(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,13 +24,11 @@ SLICE = ["season", "league"]
 RAW_SLICE = ["season", "league_code"]
 
 
-def _build_marts(raw: DataFrame, as_of: datetime | None) -> dict[str, DataFrame]:
-    tm = staging.team_match_rows(staging.stage_matches(raw))
-    return {
-        "fct_league_standings": marts.league_standings(tm, as_of),
-        "fct_team_form": marts.team_form(tm, as_of),
-        "fct_top_scorers": marts.top_scorers(tm, as_of),
-    }
+_BUILD = dict(zip(MART_TABLES, (marts.league_standings, marts.team_form, marts.top_scorers)))
+
+
+def _build_mart(name: str, raw: DataFrame, as_of: datetime | None) -> DataFrame:
+    return _BUILD[name](staging.team_match_rows(staging.stage_matches(raw)), as_of)
 
 
 def publish_marts(spark: SparkSession, raw: DataFrame, root: str, as_of: datetime | None) -> dict[str, int]:
@@ -38,8 +36,8 @@ def publish_marts(spark: SparkSession, raw: DataFrame, root: str, as_of: datetim
     staged = staging.stage_matches(raw)
     staged.createOrReplaceTempView("stg_matches")
     counts = {"stg_matches": spark.table("stg_matches").count()}
-    for name, df in _build_marts(raw, as_of).items():
-        tables.publish_table(df, f"{root}/{name}")
+    for name in MART_TABLES:
+        tables.publish_table(_build_mart(name, raw, as_of), f"{root}/{name}")
         counts[name] = tables.read_table(spark, f"{root}/{name}").count()
     return counts
 
@@ -69,8 +67,8 @@ def daily_refresh(
     """
     ff = read_input(spark, tables_dir, "feed_files")
     skipped = feeds.feed_fetch_report(ff.where(F.col("run_id") == run_id)).where(~F.col("received"))
-    for row in skipped.select("path", "last_status").collect():
-        log.warning("run %s: feed %s skipped (%s)", run_id, row["path"], row["last_status"])
+    for row in skipped.groupBy("last_status").count().collect():
+        log.warning("run %s: %s feeds skipped (%s)", run_id, row["count"], row["last_status"])
     raw = feed_jobs.load_raw_table(spark, tables_dir, run_id, warehouse)
     root = feed_jobs._store(spark, tables_dir, warehouse)
     counts = {"raw_matches": raw.count()}
@@ -78,15 +76,6 @@ def daily_refresh(
     return _counts_frame(spark, counts)
 
 
-def _history(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, str]:
-    """The sliced multi-season raw table, seeded from match_rows on first use."""
-    base = read_input(spark, tables_dir, "match_rows")
-    store = f"{root}/history"
-    if not tables.read_slice_paths(spark, store):
-        tables.publish_slices(base, store, RAW_SLICE)
-    return tables.read_slices(spark, store, base.schema), store
-
-
 def replaced_slices(feed_files: DataFrame, run_id: int) -> DataFrame:
     """(season, league_code) slices of a run whose every feed path was received."""
     report = feeds.feed_fetch_report(feed_files.where(F.col("run_id") == run_id))
@@ -97,17 +86,24 @@ def replaced_slices(feed_files: DataFrame, run_id: int) -> DataFrame:
     return per_slice
 
 
-def merge_run(spark: SparkSession, tables_dir: str, run_id: int, root: str) -> tuple[DataFrame, DataFrame, str]:
-    """Gate the run and replace its fully received slices; returns (new table, slices, store)."""
-    history, store = _history(spark, tables_dir, root)
+def merge_run(spark: SparkSession, tables_dir: str, run_id: int, root: str) -> DataFrame:
+    """Gate the run, replace its fully received slices at once, and return the whole new table.
+
+    Only replaced slices are stored; all others are read from match_rows, as it is now.
+    A slice whose feed was received without a match becomes empty.
+    """
+    base = read_input(spark, tables_dir, "match_rows")
+    store = f"{root}/history"
     incoming = feed_jobs.run_raw_rows(spark, tables_dir, run_id)
     slices = replaced_slices(read_input(spark, tables_dir, "feed_files"), run_id)
     for row in slices.where(~F.col("complete")).collect():
         log.warning("run %s: slice %s/%s kept, a feed was missing", run_id, row["season"], row["league_code"])
     complete = slices.where(F.col("complete")).select(*RAW_SLICE)
-    new_rows = feed_jobs.align(incoming.join(complete, RAW_SLICE, "left_semi"), history.columns, keep_extra=False)
-    tables.publish_slices(new_rows, store, RAW_SLICE)
-    return tables.read_slices(spark, store, history.schema), complete, store
+    new_rows = feed_jobs.align(incoming.join(complete, RAW_SLICE, "left_semi"), base.columns, keep_extra=False)
+    tables.publish_slices(new_rows, store, RAW_SLICE, complete)
+    replaced = tables.read_manifest(spark, store).select("_slice")
+    kept = base.withColumn("_slice", tables.slice_key(RAW_SLICE)).join(replaced, "_slice", "left_anti")
+    return kept.select(*base.columns).unionByName(tables.read_slices(spark, store, base.schema))
 
 
 def merge_run_into_history(
@@ -115,15 +111,14 @@ def merge_run_into_history(
 ) -> DataFrame:
     """Upsert one run's current-season feeds into the multi-season raw table, by slice."""
     root = feed_jobs._store(spark, tables_dir, warehouse)
-    merged, _, _ = merge_run(spark, tables_dir, run_id, root)
-    return merged
+    return merge_run(spark, tables_dir, run_id, root)
 
 
 def fingerprint(raw: DataFrame, by=SLICE) -> DataFrame:
     """An order-insensitive digest of each slice's rows: row count and sum of row hashes."""
     return raw.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_rows"), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)")).alias("_hash")
-    ).select(*by, F.concat_ws(":", "_rows", "_hash").alias("source_fingerprint"))
+    ).select(*by, F.concat_ws(":", "_rows", "_hash").alias("source"))
 
 
 def upsert_mart_slices(
@@ -135,22 +130,24 @@ def upsert_mart_slices(
 ) -> DataFrame:
     """Merge a run, then rebuild only the (season, league) mart slices whose raw rows changed.
 
-    Each stored mart row remembers the fingerprint of the raw slice it came from, so
-    a slice is rebuilt whenever its current raw rows differ from that source, also
-    after an earlier run stopped between the merge and the mart update.
+    Each mart's manifest notes a digest of the raw rows that every slice was built from.
+    Slices whose rows now differ are rebuilt, mart by mart, so a run that stopped between
+    two marts is completed by the next. Returns the stored standings.
     """
     root = feed_jobs._store(spark, tables_dir, warehouse)
-    merged, _, _ = merge_run(spark, tables_dir, run_id, root)
+    merged = merge_run(spark, tables_dir, run_id, root)
+    # empty slices that were not always empty count as changed, too
+    leagues = read_input(spark, tables_dir, "leagues").select("league_code", F.col("league_name").alias("league"))
+    runs = read_input(spark, tables_dir, "feed_files").select(*RAW_SLICE).distinct().join(leagues, "league_code")
     current = fingerprint(merged)
-    stores = {name: f"{root}/sliced/{name}" for name in MART_TABLES}
+    empty = runs.select(*SLICE).distinct().join(current, SLICE, "left_anti").withColumn("source", F.lit("empty"))
+    current = current.unionByName(empty).withColumn("_slice", tables.slice_key(SLICE))
     schemas = {}
-    for name, df in _build_marts(merged.limit(0), as_of).items():
-        schemas[name] = df.withColumn("source_fingerprint", F.lit(None).cast("string")).schema
-    built = tables.read_slices(spark, stores["fct_league_standings"], schemas["fct_league_standings"])
-    seen = built.select(*SLICE, "source_fingerprint").distinct()
-    stale = current.join(seen, [*SLICE, "source_fingerprint"], "left_anti")
-    changed = merged.join(stale.select(*SLICE), SLICE, "left_semi")
-    for name, df in _build_marts(changed, as_of).items():
-        tables.publish_slices(df.join(current, SLICE, "inner"), stores[name], SLICE)
-    stored = tables.read_slices(spark, stores["fct_league_standings"], schemas["fct_league_standings"])
-    return stored.drop("source_fingerprint")
+    for name in MART_TABLES:
+        store = f"{root}/sliced/{name}"
+        built = tables.read_manifest(spark, store).select("_slice", "source")
+        stale = current.join(built, ["_slice", "source"], "left_anti").drop("_slice")
+        mart = _build_mart(name, merged.join(stale, SLICE, "left_semi"), as_of)
+        tables.publish_slices(mart, store, SLICE, stale)
+        schemas[name] = mart.schema
+    return tables.read_slices(spark, f"{root}/sliced/{MART_TABLES[0]}", schemas[MART_TABLES[0]])

@@ -95,7 +95,8 @@ def parse_feeds(
     lines = file_lines(feed_lines, files)
     headers = file_headers(lines)
     columns = header_columns(headers)
-    width = max(len(columns), 1) + 1
+    # names may repeat within a header, so the longest one sets the number of fields
+    width = (headers.agg(F.max(F.size("header"))).first()[0] or 1) + 1
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = F.from_csv(F.col("line"), schema, {"escape": '"', "mode": "PERMISSIVE"})
     names = leagues.select("league_code", F.col("league_name").alias("league"))

@@ -4,9 +4,9 @@ A table is a folder of versions. A job writes each new version into its own
 folder, and Spark's commit writes the ``_SUCCESS`` marker only once every file is
 in place; readers take the newest version that has the marker, so they see the
 old rows or the new rows, never a mix, and a failed write leaves the previous
-version as the current one. Sliced tables keep such versions per slice (for
-example per season and league), so one slice can be replaced without rewriting
-the rest.
+version as the current one. Sliced tables add a manifest, published the same way,
+that names the version of each slice (for example of each season and league), so
+some slices can be replaced together without rewriting the rest.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 MARKER = "_SUCCESS"
 _SLICE = "_slice"
+_MANIFEST = "_slice string, source string, version string"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,75 +69,42 @@ def read_table(spark: SparkSession, root: str, fmt: str = "parquet", schema: Str
     return (reader.schema(schema) if schema is not None else reader).load(path)
 
 
-def _slice_folders(spark: SparkSession, root: str) -> list[str]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    return sorted(
-        s.getPath().getName()
-        for s in fs.listStatus(p)
-        if s.isDirectory() and s.getPath().getName().startswith(_SLICE + "=")
-    )
-
-
 def slice_key(keys: Sequence[str]):
-    """The folder key of a row's slice: a hash of its key values."""
+    """A hash of a row's slice keys, nulls included."""
     return F.md5(F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys]))
 
 
-def slice_of_file():
-    """Slice key of the file a row was read from (for tables read with read_slice_paths)."""
-    return F.regexp_extract(F.col("_metadata.file_path"), _SLICE + "=([0-9a-f]+)/", 1)
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """(_slice, source, version) of every slice of a sliced table; no rows before its first write."""
+    manifest = read_table(spark, f"{root}/manifest")
+    return spark.createDataFrame([], _MANIFEST) if manifest is None else manifest
 
 
-def publish_slices(
-    df: DataFrame, root: str, keys: Sequence[str], fmt: str = "parquet", keep_keys: bool = True, **options
-) -> list[str]:
-    """Replace the slices of `root` that occur in `df`; other slices keep their version.
+def publish_slices(df: DataFrame, root: str, keys: Sequence[str], slices: DataFrame) -> None:
+    """Replace the slices listed in `slices` by the rows of `df`, all at once.
 
-    One Spark job writes every slice into a staging folder of this run; each slice
-    folder is then moved under its own new version and committed with a marker.
+    `slices` has the key columns and may have `source`, a note on what a slice was made
+    of. A listed slice without rows becomes empty; others keep their version. One job
+    writes all rows, another the manifest that names each slice's version; readers follow
+    the newest complete manifest, so a write that stops midway changes nothing.
     """
     spark = df.sparkSession
     version = new_version()
-    staging = f"{root}/_staging-{version}"
-    keyed = df.withColumn(_SLICE, slice_key(keys))
-    keyed = keyed if keep_keys else keyed.drop(*keys)
-    writer = keyed.write.partitionBy(_SLICE).format(fmt).options(**options)
-    writer.mode("errorifexists").save(staging)
-    fs, staged = _fs(spark, staging)
-    jvm = spark.sparkContext._jvm
-    written = []
-    for status in fs.listStatus(staged):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(_SLICE + "=")):
-            continue
-        target = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/{version}")
-        fs.mkdirs(target.getParent())
-        if not fs.rename(status.getPath(), target):
-            raise OSError(f"could not move {status.getPath()} to {target}")
-        fs.create(target.suffix("/" + MARKER), True).close()
-        written.append(name)
-    fs.delete(staged, True)
-    return written
-
-
-def read_slice_paths(spark: SparkSession, root: str) -> list[str]:
-    """Folders of the newest committed version of every slice."""
-    paths = []
-    for name in _slice_folders(spark, root):
-        versions = _versions(spark, f"{root}/{name}")
-        if versions:
-            paths.append(f"{root}/{name}/{versions[-1]}")
-    return paths
+    df.withColumn(_SLICE, slice_key(keys)).write.parquet(f"{root}/rows/version={version}")
+    source = F.col("source") if "source" in slices.columns else F.lit(None)
+    new = slices.select(slice_key(keys).alias(_SLICE), source.cast("string").alias("source")).distinct()
+    kept = read_manifest(spark, root).join(new, _SLICE, "left_anti").select(_SLICE, "source", "version")
+    publish_table(kept.unionByName(new.withColumn("version", F.lit(version))).coalesce(1), f"{root}/manifest")
 
 
 def read_slices(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Every slice of a sliced table at its newest committed version."""
-    paths = read_slice_paths(spark, root)
-    if not paths:
+    """Every slice of a sliced table at its current version."""
+    manifest = read_table(spark, f"{root}/manifest")
+    if manifest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    stored = StructType([*schema.fields, StructField(_SLICE, StringType()), StructField("version", StringType())])
+    rows = spark.read.schema(stored).parquet(f"{root}/rows")
+    return rows.join(manifest, [_SLICE, "version"], "left_semi").select(*schema.names)
 
 
 def read_match_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
