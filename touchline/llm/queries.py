@@ -87,10 +87,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("long") for kind in KINDS[:3]]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *[n.alias(f"n_{kind}") for kind, n in zip(KINDS, counts)],
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(joined("plain"), 256).alias("base_sha256"),
         joined("spans").alias("spans"),
     )
