@@ -49,9 +49,9 @@ def standings_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def points_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points bands against exact league quartiles."""
-    return reports.points_bands(MatchData.load(spark, tables_dir).standings)
+    return reports.points_bands(MatchData.load(spark, tables_dir).team_totals)
 
 
 def approx_points_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points bands against sketched league quartiles."""
-    return reports.approx_points_bands(MatchData.load(spark, tables_dir).standings)
+    return reports.approx_points_bands(MatchData.load(spark, tables_dir).team_totals)
