@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import rounded_ratio
-from touchline.operators.ranking import number_rows
+from touchline.operators.ranking import Order, number_rows
 
 DEFAULT_AS_OF = datetime(2027, 1, 10, 6, 0, 0, tzinfo=timezone.utc)
 GROUP = ("season", "league")
@@ -89,13 +89,11 @@ def team_totals(tm: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:
 
 def rank_standings(totals: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:
     """Unique position by points, goal difference, goals for (nulls first), then team."""
-    order = [
-        F.col("points").desc(),
-        F.col("goal_difference").desc_nulls_first(),
-        F.col("goals_for").desc_nulls_first(),
-        F.col("team").asc(),
-    ]
-    return number_rows(totals, by, order, "rank")
+    order = Order(
+        {"points": F.col("points").desc(), "goal_difference": F.col("goal_difference").desc_nulls_first()},
+        [F.col("goals_for").desc_nulls_first(), F.col("team").asc()],
+    )
+    return number_rows(totals, by, {"rank": order})
 
 
 def league_standings(tm: DataFrame, as_of: datetime | None = DEFAULT_AS_OF, by: Sequence[str] = GROUP) -> DataFrame:
@@ -141,8 +139,11 @@ def team_form(
         .where(F.col("_rows") == n)
         .withColumn("form_percentage", rounded_ratio("points_last_5", F.lit(3 * n), 1, 100))
     )
-    order = [F.col("points_last_5").desc(), F.col("goal_diff_last_5").desc_nulls_first(), F.col("team").asc()]
-    ranked = number_rows(form, by, order, "form_rank")
+    order = Order(
+        {"points_last_5": F.col("points_last_5").desc(), "goal_diff_last_5": F.col("goal_diff_last_5").desc_nulls_first()},
+        [F.col("team").asc()],
+    )
+    ranked = number_rows(form, by, {"form_rank": order})
     return ranked.withColumn("calculated_at", calculated_at(as_of)).select(
         *by, *[c for c in FORM_COLUMNS if c not in ("season", "league")]
     )
@@ -179,9 +180,15 @@ def top_scorers(
             "away_goals_pct": rounded_ratio("away_goals", "total_goals", 1, 100),
         }
     )
-    by_goals = [F.col("total_goals").desc_nulls_first(), F.col("_mean").desc_nulls_first(), F.col("team").asc()]
-    by_rate = [F.col("_mean").desc_nulls_first(), F.col("team").asc()]
-    ranked = number_rows(number_rows(stats, by, by_goals, "league_rank"), by, by_rate, "_efficiency")
+    total, mean, team = F.col("total_goals").desc_nulls_first(), F.col("_mean").desc_nulls_first(), F.col("team").asc()
+    ranked = number_rows(
+        stats,
+        by,
+        {
+            "league_rank": Order({"total_goals": total, "_mean": mean}, [team]),
+            "_efficiency": Order({"_mean": mean}, [team]),
+        },
+    )
     return ranked.withColumns(
         {
             "efficiency_rank": F.when(F.col("matches_played") >= min_matches, F.col("_efficiency")),

@@ -115,29 +115,36 @@ def quality_report(tables: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFr
 
 
 def duplicate_match_ids(staged: DataFrame) -> DataFrame:
-    """Match keys on more than one staged row, with their rows and distinct full rows."""
+    """Match keys on more than one staged row, with their rows and distinct full rows.
+
+    Only rows of repeated keys are compared in full.
+    """
     return (
-        staged.groupBy("match_id")
+        staged.join(check_unique(staged, "match_id").select("match_id"), "match_id", "left_semi")
+        .groupBy("match_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(F.struct(*[c for c in STAGED_COLUMNS if c != "match_id"])).alias("distinct_rows"),
         )
-        .where(F.col("rows") > 1)
     )
 
 
-def result_score_conflicts(staged: DataFrame) -> DataFrame:
-    """Staged rows whose result contradicts the score, lacks one, or has no score."""
+def score_issue() -> Column:
+    """How a staged row's result contradicts or lacks its score; null when they agree."""
     h, a, r = F.col("home_goals"), F.col("away_goals"), F.col("result")
     scored = h.isNotNull() & a.isNotNull()
     outcome = F.when(h > a, "H").when(h < a, "A").otherwise("D")
-    issue = (
+    return (
         F.when(scored & r.isin("H", "D", "A") & (r != outcome), "score_mismatch")
         .when(scored & (r.isNull() | ~r.isin("H", "D", "A")), "missing_result")
         .when(~scored & r.isNotNull(), "missing_score")
     )
+
+
+def result_score_conflicts(staged: DataFrame) -> DataFrame:
+    """Staged rows whose result contradicts the score, lacks one, or has no score."""
     cols = ["match_id", "season", "league", "match_date", "home_team", "away_team", "home_goals", "away_goals", "result"]
-    return staged.select(*cols, issue.alias("issue")).where(F.col("issue").isNotNull())
+    return staged.select(*cols, score_issue().alias("issue")).where(F.col("issue").isNotNull())
 
 
 def unplayed_matches(raw: DataFrame) -> DataFrame:
@@ -215,11 +222,16 @@ def date_parse_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def outside_season() -> Column:
+    """Whether a staged row's date lies outside the season of its feed."""
+    return F.coalesce(season_code("match_date") != F.col("season"), F.lit(False))
+
+
 def season_mismatch_rows(staged: DataFrame) -> DataFrame:
     """Staged matches dated outside the season of the feed they were loaded from."""
-    dated = staged.where(F.col("match_date").isNotNull()).withColumn("date_season", season_code("match_date"))
     return (
-        dated.where(F.col("date_season") != F.col("season"))
+        staged.where(F.col("match_date").isNotNull() & outside_season())
+        .withColumn("date_season", season_code("match_date"))
         .groupBy("league_code", "season", "match_date", "home_team", "away_team", "date_season")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

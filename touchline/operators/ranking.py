@@ -1,55 +1,48 @@
 """Exact positions within groups that stay balanced when one group is huge.
 
 A window partitioned by the group puts every row of a group into one task, and a
-single league-season can hold a large share of all teams. Here the rows are
-range-partitioned on (group, order), so a hot group is spread over many tasks;
-each row's position inside its task is fixed by a checkpoint, and a small table of
-per-(group, task) counts turns those local positions into positions in the group.
+single league-season can hold a large share of all teams. But most places are decided
+by a few columns of small range, such as points and goal difference. Rows are numbered
+among those equal in these columns only, and a small table of counts per value tells
+how many rows of the group come before them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.session import ensure_checkpoint_dir
 
-_POS = "_row_pos"
-_PART = "_row_part"
-_FIRST = "_row_first"
-_N = "_row_n"
-_BEFORE = "_row_before"
+@dataclass(frozen=True)
+class Order:
+    """How rows are ordered: `lead` maps columns of small range to their sort order, `rest` breaks ties.
+
+    The last entry of `rest` must be unique within a group, which makes positions deterministic.
+    """
+
+    lead: Mapping[str, Column]
+    rest: Sequence[Column]
 
 
-def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Add `name`: 1-based row number within each `by` group following `order`.
+def number_rows(df: DataFrame, by: Sequence[str], orders: Mapping[str, Order]) -> DataFrame:
+    """Add a 1-based row number within each `by` group for every entry of `orders`, under its name.
 
-    `order` must break every tie inside a group (end it with a unique key), which
-    makes the numbering deterministic. Group keys may be null; nulls form a group.
+    Group keys may be null; nulls form a group. The input is read twice: for its rows, and
+    for the counts that all orders share.
     """
     by = list(by)
-    keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    ensure_checkpoint_dir(df.sparkSession)
-    located = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn(_PART, F.shiftright(F.col(_POS), 33))
-    )
-    stats = located.groupBy(*by, _PART).agg(F.min(_POS).alias(_FIRST), F.count(F.lit(1)).alias(_N))
-    earlier = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(
-        *[F.col(c).alias("_o_" + c) for c in by],
-        F.col(_PART).alias("_o_part"),
-        _FIRST,
-        F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_BEFORE),
-    )
-    cond = [F.col(c).eqNullSafe(F.col("_o_" + c)) for c in by] + [F.col(_PART) == F.col("_o_part")]
-    out = located.join(offsets, on=cond, how="inner")
-    number = F.col(_POS) - F.col(_FIRST) + F.lit(1) + F.col(_BEFORE)
-    return out.withColumn(name, number.cast("long")).drop(
-        _POS, _PART, _FIRST, _BEFORE, "_o_part", *["_o_" + c for c in by]
-    )
+    keys = list(dict.fromkeys([*by, *[c for order in orders.values() for c in order.lead]]))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    before, places = [], {}
+    for name, order in orders.items():
+        equal = [*by, *order.lead]
+        up_to_here = F.sum("_rows").over(Window.partitionBy(*by).orderBy(*order.lead.values()))
+        before.append((up_to_here - F.sum("_rows").over(Window.partitionBy(*equal))).alias(f"_before_{name}"))
+        among_equals = F.row_number().over(Window.partitionBy(*equal).orderBy(*order.rest))
+        places[name] = (among_equals + F.col(f"_before_{name}")).cast("long")
+    offsets = counts.select(*[F.col(k).alias(f"_key_{k}") for k in keys], *before)
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return df.join(offsets, same).withColumns(places).drop(*offsets.columns)

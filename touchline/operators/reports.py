@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.ranking import number_rows
+from touchline.operators.ranking import Order, number_rows
 from touchline.operators.staging import team_sides
 
 HIDDEN_LEAGUE = "Championship"
@@ -185,12 +185,15 @@ def venue_goal_split(
     )
 
 
-def team_stat_sums(feat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def team_stat_sums(feat: DataFrame, by: Sequence[str] = (), teams: DataFrame | None = None) -> DataFrame:
     """Per team (and `by`): matches, goals for and against, wins, draws, venue goals.
 
-    Losses are what remains, so null or unknown results count as losses.
+    Losses are what remains, so null or unknown results count as losses. `teams` keeps only
+    the teams it lists.
     """
     sides = team_sides(feat, [*by, "result"])
+    if teams is not None:
+        sides = sides.join(teams.select("team"), "team", "left_semi")
     home = F.col("venue") == "home"
     won = (home & (F.col("result") == "H")) | (~home & (F.col("result") == "A"))
     return sides.groupBy(*by, "team").agg(
@@ -204,9 +207,9 @@ def team_stat_sums(feat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def team_stats(feat: DataFrame, leagues: Sequence[str] = ()) -> DataFrame:
-    """Per team name over the selected leagues, across seasons."""
-    sums = team_stat_sums(filter_leagues(feat, leagues))
+def team_stats(feat: DataFrame, leagues: Sequence[str] = (), teams: DataFrame | None = None) -> DataFrame:
+    """Per team name over the selected leagues, across seasons; of the listed `teams` only, if given."""
+    sums = team_stat_sums(filter_leagues(feat, leagues), teams=teams)
     return sums.select(
         "team",
         "matches",
@@ -241,7 +244,7 @@ def compare_teams(feat: DataFrame, choices: DataFrame, leagues: Sequence[str] =
 
     `choices` holds (side, team) rows; it is a parameter frame of two rows.
     """
-    stats = team_stats(feat, leagues)
+    stats = team_stats(feat, leagues, F.broadcast(choices))
     picked = choices.join(stats, on="team", how="inner").where(F.col("matches") > 0)
     return both_sides(picked, []).select("side", *comparison_columns())
 
@@ -259,7 +262,10 @@ def both_sides(picked: DataFrame, by: Sequence[str]) -> DataFrame:
 def number_distinct(values: DataFrame, column: str, position: str = "position") -> DataFrame:
     """Distinct values of a column numbered from 1 in code-point order."""
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
-    return number_rows(distinct, [], [F.col(column).asc()], position).select(position, column)
+    # names with the same first letters are numbered together
+    order = Order({"_start": F.col("_start").asc()}, [F.col(column).asc()])
+    started = distinct.withColumn("_start", F.substring(column, 1, 4))
+    return number_rows(started, [], {position: order}).select(position, column)
 
 
 def available_leagues(raw: DataFrame, hidden: str = HIDDEN_LEAGUE) -> DataFrame:
@@ -361,3 +367,53 @@ def approx_points_bands(
     q = q.select(*by, F.col("_q")[0].cast("double").alias("q25"), F.col("_q")[1].cast("double").alias("q75"))
     joined = with_group_stats(standings.select(*by, "team", "points"), by, q)
     return joined.select(*by, "team", "points", "q25", "q75", _band(F.col("points"), F.col("q25"), F.col("q75")).alias("band"))
+
+
+def league_pages(
+    standings: DataFrame, form: DataFrame, scorers: DataFrame, top: int = 4, bottom: int = 3, k: int = 15
+) -> DataFrame:
+    """One row per (season, league) of the standings: headline figures, full table, best scorers and form.
+
+    Rows of the three marts meet in one grouping. Lists are ordered by their rank.
+    """
+    by = ["season", "league"]
+    place = F.struct(
+        "rank", "team", "matches_played", "wins", "draws", "losses", "goals_for", "goals_against", "goal_difference", "points"
+    )
+    scorer = F.struct(
+        "league_rank", "team", "total_goals", "goals_per_match", "matches_played", "home_goals", "away_goals"
+    )
+    rows = (
+        standings.select(*by, "matches_played", place.alias("_place"))
+        .unionByName(
+            scorers.select(*by, "total_goals", F.when(F.col("league_rank") <= k, scorer).alias("_scorer")),
+            allowMissingColumns=True,
+        )
+        .unionByName(
+            form.select(*by, F.struct("form_rank", "team", "form_last_5", "points_last_5").alias("_form")),
+            allowMissingColumns=True,
+        )
+    )
+    pages = rows.groupBy(*by).agg(
+        F.floor(F.coalesce(F.sum("matches_played"), F.lit(0)) / 2).cast("long").alias("matches"),
+        F.coalesce(F.sum("total_goals"), F.lit(0)).cast("long").alias("goals"),
+        *[F.array_sort(F.collect_list(c)).alias(c) for c in ("_place", "_scorer", "_form")],
+    )
+
+    def with_zone(row):
+        zone = (
+            F.when(row["rank"] <= top, "champions_league")
+            .when(row["rank"] > F.size("_place") - bottom, "relegation")
+            .otherwise("none")
+        )
+        return row.withField("zone", zone)
+
+    return pages.where(F.size("_place") > 0).select(
+        *by,
+        "matches",
+        "goals",
+        F.when(F.col("matches") > 0, F.col("goals") / F.col("matches")).otherwise(F.lit(0.0)).alias("goals_per_match"),
+        F.transform("_place", with_zone).alias("standings"),
+        F.col("_scorer").alias("top_scorers"),
+        F.col("_form").alias("form"),
+    )

@@ -5,7 +5,9 @@ different shape from the DataFrame code, what the matching query returns with it
 default parameters (season 2627, empty league selection).
 """
 
+from touchline.operators.cleaning_sql import CLEAN_MATCHES_SQL
 from touchline.operators.marts_sql import LEAGUE_STANDINGS_SQL, TOP_SCORERS_SQL
+from touchline.operators.odds_sql import LUCK_TABLE_SQL, ODDS_COMPARISON_SQL
 from touchline.operators.staging_sql import MATCH_FEATURES_SQL, STAGE_MATCHES_SQL, TEAM_MATCH_ROWS_SQL
 
 # zone of every standings row against its group's team count
@@ -324,4 +326,7 @@ REPORT_SQL = {
     "season_mismatch_rows": SEASON_MISMATCH_ROWS_SQL,
     "feed_fetch_report": FEED_FETCH_REPORT_SQL,
     "standings_by_matchday": STANDINGS_BY_MATCHDAY_SQL,
+    "clean_match_history": CLEAN_MATCHES_SQL,
+    "luck_table": LUCK_TABLE_SQL,
+    "odds_comparison": ODDS_COMPARISON_SQL,
 }

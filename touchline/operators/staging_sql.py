@@ -2,7 +2,7 @@
 
 Each constant reads the raw table as a view named ``match_rows`` and states the same
 result as the DataFrame operator in a different shape (UNION ALL instead of inline,
-plain windows instead of range-partitioned numbering).
+plain windows instead of numbering by counts).
 """
 
 # staged matches: key, strict date (pivot 70), goals rounded half to even

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import approx, history, reports
+from touchline.operators import approx, history, odds, reports
 from touchline.plans.inputs import MatchData
 
 
@@ -68,3 +68,13 @@ def approx_distinct_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_goal_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketched median and 90th percentile of match goals per league."""
     return approx.approx_goal_quantiles(MatchData.load(spark, tables_dir).features)
+
+
+def odds_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chances implied by bookmakers' odds against actual ones, and what betting paid."""
+    return odds.odds_comparison(MatchData.load(spark, tables_dir).raw)
+
+
+def luck_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points won against the points that the odds led one to expect, per team and season."""
+    return odds.luck_table(MatchData.load(spark, tables_dir).raw)

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import marts, staging
+from touchline.operators import cleaning, marts, reports, staging
 from touchline.plans import feeds as feed_jobs
 from touchline.plans.inputs import read_input
 from touchline.sources import feeds, tables
@@ -53,6 +53,32 @@ def rebuild_marts(spark: SparkSession, tables_dir: str, as_of: datetime | None =
     return _counts_frame(spark, publish_marts(spark, raw, root, as_of))
 
 
+def league_pages(
+    spark: SparkSession,
+    tables_dir: str,
+    store: str | None = None,
+    as_of: datetime | None = marts.DEFAULT_AS_OF,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """A dashboard page per season and league, read from stored marts alone.
+
+    `store` is a folder of marts that were published earlier; without it they are published first.
+    """
+    if store is None:
+        store = feed_jobs._store(spark, tables_dir, warehouse)
+        publish_marts(spark, read_input(spark, tables_dir, "match_rows"), store, as_of)
+    return reports.league_pages(*[tables.read_table(spark, f"{store}/{name}") for name in MART_TABLES])
+
+
+def clean_match_history(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One row per trustworthy match; the other rows go to the table `quarantined_matches` with their reasons."""
+    staged = staging.stage_matches(read_input(spark, tables_dir, "match_rows"))
+    matches, quarantined = cleaning.clean_matches(staged)
+    root = feed_jobs._store(spark, tables_dir, warehouse)
+    tables.publish_table(quarantined, f"{root}/quarantined_matches")
+    return matches
+
+
 def daily_refresh(
     spark: SparkSession,
     tables_dir: str,

@@ -9,6 +9,8 @@ different headers align by name and never by position. Empty fields are null.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -253,9 +255,8 @@ def validate_feeds(feed_files: DataFrame, parsed: ParsedFeeds) -> DataFrame:
             for i, (name, cond) in enumerate(checks)
         ]
     )
-    report = t.select("run_id", F.inline(stacked))
-    run_ok = report.groupBy("run_id").agg(F.bool_and("passed").alias("run_passed"))
-    return report.join(F.broadcast(run_ok), "run_id").select(
+    run_passed = reduce(and_, [cond for _, cond in checks])
+    return t.select("run_id", run_passed.alias("run_passed"), F.inline(stacked)).select(
         "run_id", F.col("check_order").cast("int"), "check_name", "passed", "run_passed"
     )
 
