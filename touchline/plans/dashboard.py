@@ -1,4 +1,7 @@
-"""Dashboard panels as jobs, with the dashboard's default selections."""
+"""Dashboard panels as jobs, with the dashboard's default selections.
+
+Panels over marts build them from raw rows, or read the published ones in the folder `store`.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import reports
-from touchline.plans.inputs import MatchData
+from touchline.plans.inputs import MatchData, season_marts
 
 SEASON = reports.CURRENT_SEASON
 
 
-def standings_table(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
+def standings_table(
+    spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """League table of a season for the selected leagues, short column names."""
-    return reports.standings_table(MatchData.load(spark, tables_dir).of_season(season).standings, season, leagues)
+    return reports.standings_table(season_marts(spark, tables_dir, season, store).standings, season, leagues)
 
 
-def attack_defence(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
+def attack_defence(
+    spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Goals for, goals against and points per team of the selected leagues."""
-    return reports.attack_defence(MatchData.load(spark, tables_dir).of_season(season).team_totals, season, leagues)
+    return reports.attack_defence(season_marts(spark, tables_dir, season, store).team_totals, season, leagues)
 
 
 def overview_kpis(spark: SparkSession, tables_dir: str, leagues: Sequence[str] = ()) -> DataFrame:
@@ -28,10 +35,13 @@ def overview_kpis(spark: SparkSession, tables_dir: str, leagues: Sequence[str] =
     return reports.overview_kpis(MatchData.load(spark, tables_dir).features, leagues)
 
 
-def mart_kpis(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
+def mart_kpis(
+    spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Headline figures from the marts alone."""
-    data = MatchData.load(spark, tables_dir).of_season(season)
-    return reports.mart_kpis(data.team_totals, data.team_totals.withColumnRenamed("goals_for", "total_goals"), season, leagues)
+    data = season_marts(spark, tables_dir, season, store)
+    goals = data.team_totals.withColumnRenamed("goals_for", "total_goals")
+    return reports.mart_kpis(data.team_totals, goals, season, leagues)
 
 
 def weekly_goal_trend(spark: SparkSession, tables_dir: str, leagues: Sequence[str] = ()) -> DataFrame:
@@ -54,9 +64,11 @@ def home_away_averages(spark: SparkSession, tables_dir: str, leagues: Sequence[s
     return reports.home_away_averages(MatchData.load(spark, tables_dir).features, leagues)
 
 
-def venue_goal_split(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
+def venue_goal_split(
+    spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Home against away goals of each league's fifteen highest-scoring teams."""
-    return reports.venue_goal_split(MatchData.load(spark, tables_dir).of_season(season).scorers, season, leagues)
+    return reports.venue_goal_split(season_marts(spark, tables_dir, season, store).scorers, season, leagues)
 
 
 def team_stats(spark: SparkSession, tables_dir: str, leagues: Sequence[str] = ()) -> DataFrame:
@@ -99,14 +111,18 @@ def default_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.default_selection(MatchData.load(spark, tables_dir).raw)
 
 
-def standings_preview(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
+def standings_preview(
+    spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Top five of each of the first three selected leagues."""
-    return reports.standings_preview(MatchData.load(spark, tables_dir).of_season(season).standings, season, leagues)
+    return reports.standings_preview(season_marts(spark, tables_dir, season, store).standings, season, leagues)
 
 
-def top_scoring_teams(spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = ()):
+def top_scoring_teams(
+    spark: SparkSession, tables_dir: str, season: str = SEASON, leagues: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Fifteen highest-scoring teams of each selected league."""
-    return reports.top_scoring_teams(MatchData.load(spark, tables_dir).of_season(season).scorers, season, leagues)
+    return reports.top_scoring_teams(season_marts(spark, tables_dir, season, store).scorers, season, leagues)
 
 
 def recent_matches(spark: SparkSession, tables_dir: str, leagues: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import session
-from touchline.sources import feeds, tables
+from touchline.sources import archive, feeds, tables
 from touchline.plans.inputs import read_input
 
 log = logging.getLogger(__name__)
@@ -138,3 +138,31 @@ def load_raw_table(
     loaded = align(tables.read_table(spark, root), RAW_COLUMNS, keep_extra=True)
     log.info("run %s: %s rows loaded", run_id, loaded.count())
     return loaded
+
+
+def load_csv_archive(
+    spark: SparkSession,
+    tables_dir: str,
+    folder: str | None = None,
+    extracted_at: str = "2027-01-10T06:00:00",
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Load a folder tree of league CSV files into one raw match table and return its rows.
+
+    Without `folder` the received feeds are first written out as such a tree. Files that
+    cannot be read by their header are left out and listed in the table `skipped_files`.
+    """
+    ff, fl, lg = _feeds(spark, tables_dir)
+    root = _store(spark, tables_dir, warehouse)
+    if folder is None:
+        folder = f"{root}/archive/{tables.new_version()}"
+        archive.write_files(ff, fl, folder)
+    rows, skipped = archive.read_archive(spark, folder, lg, RAW_COLUMNS, extracted_at)
+    tables.publish_table(skipped, f"{root}/skipped_files")
+    n_skipped = tables.read_table(spark, f"{root}/skipped_files").count()
+    if n_skipped:
+        log.warning("%s files skipped, see %s/skipped_files", n_skipped, root)
+    tables.publish_table(rows, f"{root}/archive_matches")
+    loaded = tables.read_table(spark, f"{root}/archive_matches")
+    log.info("%s rows loaded from %s", loaded.count(), folder)
+    return loaded

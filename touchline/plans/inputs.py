@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import marts, staging
+from touchline.sources.tables import read_table
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +60,17 @@ class MatchData:
     @cached_property
     def scorers(self) -> DataFrame:
         return marts.top_scorers(self.team_rows, self.as_of)
+
+
+class StoredMarts:
+    """Marts published earlier in the folder `store`, read as they are."""
+
+    def __init__(self, spark: SparkSession, store: str):
+        self.standings = self.team_totals = read_table(spark, f"{store}/fct_league_standings")
+        self.form = read_table(spark, f"{store}/fct_team_form")
+        self.scorers = read_table(spark, f"{store}/fct_top_scorers")
+
+
+def season_marts(spark: SparkSession, tables_dir: str, season: str | None, store: str | None) -> MatchData | StoredMarts:
+    """Marts of a season: stored ones if `store` names their folder, else built from raw rows."""
+    return StoredMarts(spark, store) if store else MatchData.load(spark, tables_dir).of_season(season)

@@ -105,9 +105,3 @@ def read_slices(spark: SparkSession, root: str, schema: StructType) -> DataFrame
     stored = StructType([*schema.fields, StructField(_SLICE, StringType()), StructField("version", StringType())])
     rows = spark.read.schema(stored).parquet(f"{root}/rows")
     return rows.join(manifest, [_SLICE, "version"], "left_semi").select(*schema.names)
-
-
-def read_match_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A CSV with a header, every column kept as text; quoted fields may hold commas."""
-    reader = spark.read.option("header", True).option("escape", '"').option("enforceSchema", False)
-    return (reader.schema(schema) if schema is not None else reader.option("inferSchema", False)).csv(path)
