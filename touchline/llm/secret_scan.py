@@ -105,6 +105,7 @@ def _unpack(data: bytes) -> bytes | None:
 
 def _decode_base64(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
     """A layer for each base64 run that holds text, or text once unpacked; spans of runs too large to unpack."""
+    first = last = None
     for run in _BASE64.finditer(layer.text):
         body = run[0].rstrip("=")
         try:
@@ -130,7 +131,8 @@ def _decode_base64(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
             start, end = layer.source(a, b)
             yield Layer(text, np.full(len(text), start), np.full(len(text), end))
         else:
-            first, last = layer.bounds()
+            if first is None:
+                first, last = layer.bounds()
             to = np.cumsum([len(c.encode()) for c in text])
             since = np.concatenate([[0], to[:-1]])
             yield Layer(text, first[a + since * 8 // 6], last[a + (to * 8 - 1) // 6])

@@ -25,13 +25,14 @@ class Rule(NamedTuple):
 
 
 class _Node:
-    __slots__ = ("children", "paths", "ends")
+    __slots__ = ("children", "paths", "ends", "longest")
 
     def __init__(self):
         self.children: dict[str, _Node] = {}
         self.paths: _Node | None = None
         # by the part of a last segment that must begin the URL's segment
         self.ends: dict[str, tuple[str, str]] = {}
+        self.longest = -1
 
     def child(self, name: str) -> _Node:
         return self.children.setdefault(name, _Node())
@@ -52,6 +53,7 @@ def build_trie(rules: Iterable[Rule]) -> _Node:
             node = node.child(segment)
         if node.ends.get(last, ("allow",))[0] == "allow":
             node.ends[last] = (verdict, host.lower() + path)
+            node.longest = max(node.longest, len(last))
     return root
 
 
@@ -80,7 +82,7 @@ def match_url(root: _Node, host: str, path: str) -> tuple[str, str] | None:
         for segment in segments:
             if step is None:
                 break
-            for n in range(len(segment) + 1 if step.ends else 0):
+            for n in range(min(len(segment), step.longest) + 1):
                 end = step.ends.get(segment[:n])
                 if end and len(end[1]) >= size:
                     best, size = end, len(end[1])
