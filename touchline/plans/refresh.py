@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from touchline.operators import cleaning, marts, reports, staging
 from touchline.plans import feeds as feed_jobs
 from touchline.plans.inputs import read_input
+from touchline.session import ensure_checkpoint_dir
 from touchline.sources import feeds, tables
 
 log = logging.getLogger(__name__)
@@ -167,13 +168,15 @@ def upsert_mart_slices(
     runs = read_input(spark, tables_dir, "feed_files").select(*RAW_SLICE).distinct().join(leagues, "league_code")
     current = fingerprint(merged)
     empty = runs.select(*SLICE).distinct().join(current, SLICE, "left_anti").withColumn("source", F.lit("empty"))
-    current = current.unionByName(empty).withColumn("_slice", tables.slice_key(SLICE))
+    # digests and changed rows are fixed once each, since ranking reads its input twice
+    ensure_checkpoint_dir(spark)
+    current = current.unionByName(empty).withColumn("_slice", tables.slice_key(SLICE)).checkpoint()
     schemas = {}
     for name in MART_TABLES:
         store = f"{root}/sliced/{name}"
         built = tables.read_manifest(spark, store).select("_slice", "source")
         stale = current.join(built, ["_slice", "source"], "left_anti").drop("_slice")
-        mart = _build_mart(name, merged.join(stale, SLICE, "left_semi"), as_of)
+        mart = _build_mart(name, merged.join(stale, SLICE, "left_semi").checkpoint(), as_of)
         tables.publish_slices(mart, store, SLICE, stale)
         schemas[name] = mart.schema
     return tables.read_slices(spark, f"{root}/sliced/{MART_TABLES[0]}", schemas[MART_TABLES[0]])
