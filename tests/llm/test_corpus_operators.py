@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -117,30 +118,48 @@ def test_likelihoods_equal_counting_and_gain_from_context(spark):
     got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
     tokens = [[*(text or "").encode().lower().split(), None] for text in texts]
     counts = Counter(token for i, one in enumerate(tokens) if i % 3 for token in one)
+    pairs = Counter(pair for i, one in enumerate(tokens) if i % 3 for pair in zip([None, *one], one))
     total, distinct = counts.total(), len(counts)
     for i, one in enumerate(tokens):
         base = sum(math.log10((counts[token] + 1) / (total + distinct + 1)) for token in one)
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9)
         assert (got[i].n_tokens, got[i].n_known) == (len(one), sum(counts[token] > 0 for token in one))
         assert got[i].train_tokens == total
+        state, score = None, 0.0
+        for token in one:
+            share = counts[token] + 1
+            seen = pairs[state, token] + language_model.PRIOR * share / (total + distinct + 1)
+            score += math.log10(seen / (counts[state] + language_model.PRIOR))
+            state = token
+        assert math.isclose(got[i].score, score, rel_tol=1e-9)
     held_out = [got[i] for i in range(0, 300, 3)]
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
 
 
-def test_automaton_probabilities_sum_to_at_most_one(spark):
+def test_automaton_probabilities_sum_to_one(spark):
     rng = random.Random(5)
-    rows = spark.createDataFrame([(i, _prose(rng, 60)) for i in range(60)], DOCUMENT).selectExpr("true as train", "text")
-    counts = language_model.count_words(rows).orderBy(F.desc("n"), "word").toPandas()
-    words = counts["word"].to_numpy()
-    order = np.argsort(words)
-    encoded = language_model.encode(rows, words[order], order)
-    total, distinct, end = int(counts["n"].sum()), len(counts), int(np.flatnonzero(words == language_model.END)[0])
-    model = language_model.build_model(encoded, counts["n"].tolist(), end, total, distinct)
-    assert len(model.backoff) > model.n_context + 1
+    grams = language_model.Grams.of(pa.chunked_array([[_prose(rng, 60) for _ in range(60)], [None, ""]]))
+    counts = np.bincount(np.concatenate([grams.word, grams.pair]))
+    distinct, total = len(set(grams.word.tolist())), len(grams.word)
+    automaton = language_model.Automaton.of(grams, counts, total, distinct)
+    assert automaton.arcs
     unseen = 1 / (total + distinct + 1)
-    for state in range(0, len(model.backoff), 7):
-        seen = sum(10 ** model.probability(state, word) for word in range(distinct))
-        assert 1 - unseen - 1e-9 <= seen <= 1 + 1e-9 or state == 0
+    words = sorted(set(grams.word.tolist()))
+    for state in words:
+        seen = sum(10 ** automaton.score([word], state) for word in words)
+        assert 1 - unseen - 1e-9 <= seen <= 1 + 1e-9
+
+
+def test_blocks_do_not_change_likelihoods(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [_prose(rng, rng.randint(1, 80)) for _ in range(200)] + [None, "", ""]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], DOCUMENT)
+    whole = sorted(language_model.score_texts(docs, F.col("doc_id") % 4 != 0).collect())
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 5000)
+    parts = sorted(language_model.score_texts(docs, F.col("doc_id") % 4 != 0).collect())
+    assert len(whole) == len(parts) == 204
+    for a, b in zip(whole, parts):
+        assert a[:5] == b[:5] and math.isclose(a.score, b.score, rel_tol=1e-9)
 
 
 def test_no_training_rows_score_zero(spark):

@@ -1,10 +1,11 @@
-"""Scores of texts under a smoothed n-gram model kept as a weighted backoff automaton.
-
-The model is trained on all training rows. Words above a relative frequency, and the
-n-grams of such words above another, are few whatever the size of the corpus, so they
-form an automaton that every task holds: a state is a context, an arc a word seen
-after it, and a failure arc leads to the next shorter context at that context's
-backoff weight. The many rare words meet their counts in a join instead.
+"""Scores of texts under a smoothed n-gram model kept as weighted backoff automata.
+
+Nothing of the model is left out, however rare, so it grows with the corpus and no task
+holds all of it. Texts are dealt into blocks. A block asks for the counts of just the
+words and word pairs it holds; ranges of their hashes add up what all blocks saw in
+training and answer. From the answer a block builds its own part of the automaton: a
+state is the word read last, an arc a word seen after it, and a failure arc leads to the
+state without context at the weight that smoothing leaves over.
 """
 
 from __future__ import annotations
@@ -17,20 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.store import stored
 from touchline.llm.words import hash_ranges, split_words, text_slices
 
-#: Words at least this frequent travel to every task: a million at most.
-FREQUENT = 1e-6
-#: Words and n-grams at least this frequent are contexts: 50,000 at most for each length.
-CONTEXT = 2e-5
-#: Arcs leaving a context are n-grams at least this frequent, and seen twice.
-ARC = 5e-6
-DISCOUNT = 0.75
-ORDER = 3
+#: Bytes of text in a block, about; one longer text is a block's largest part.
+BLOCK_BYTES = 1 << 21
+#: How many words' worth of evidence the context-free estimate has in every state.
+PRIOR = 100.0
 END = 0
-RARE = -1
-_ID_BITS = 20
+_PAIR = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,10 +33,10 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     n = len(words.first) - 1
     first = words.first + np.arange(n + 1)
-    out = np.full(first[-1], END, np.int64)
+    out = np.full(first[-1], END, np.uint64)
     inner = np.ones(first[-1], bool)
     inner[first[1:] - 1] = False
-    out[inner] = hash_ranges(words.data, words.start, words.end).view(np.int64)
+    out[inner] = hash_ranges(words.data, words.start, words.end)
     return out, first
 
 
@@ -53,163 +48,123 @@ def count_words(texts: DataFrame) -> DataFrame:
             if batch.num_rows:
                 tokens = np.concatenate([token_hashes(part)[0] for _, part in text_slices(batch.column(0))])
                 word, n = np.unique(tokens, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Model(NamedTuple):
-    """A backoff automaton over word ids; ids follow falling frequency.
+class Grams(NamedTuple):
+    """Words and word pairs of a block: sorted distinct hashes, and which of them each token and its pair are.
 
-    State 0 has no context and state 1 + i the word i, for the first `n_context` ids;
-    longer contexts follow. An arc's key joins state and word; its value is the word's
-    log10 probability and the next state.
+    A text's first token forms a pair with END.
     """
 
-    arcs: dict[int, tuple[float, int]]
-    backoff: list[float]
-    shorter: list[int]
-    unigram: list[float]
-    n_context: int
-    start: int
-
-    def after(self, state: int, word: int, contexts: dict[int, int]) -> int:
-        """The longest known context that ends with `word` read in `state`."""
-        while state:
-            if (found := contexts.get(state << _ID_BITS | word)) is not None:
-                return found
-            state = self.shorter[state]
-        return word + 1 if word < self.n_context else 0
-
-    def probability(self, state: int, word: int) -> float:
-        """log10 probability of a frequent word in a state."""
-        total = 0.0
-        while state:
-            if arc := self.arcs.get(state << _ID_BITS | word):
-                return total + arc[0]
-            total += self.backoff[state]
-            state = self.shorter[state]
-        return total + self.unigram[word]
-
-    def score(self, ids: list[int]) -> float:
-        """One pass over a text's ids: its log10 probability but for rare words' unigrams."""
-        arcs, backoff, shorter, unigram, n_context = self.arcs, self.backoff, self.shorter, self.unigram, self.n_context
-        state, total = self.start, 0.0
-        for word in ids:
-            while state:
-                if word >= 0 and (arc := arcs.get(state << _ID_BITS | word)):
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = shorter[state]
-            else:
-                if word >= 0:
-                    total += unigram[word]
-                    state = word + 1 if word < n_context else 0
-        return total
-
-
-def _context_states(ids: np.ndarray, n_context: int, levels: list[tuple[np.ndarray, int]]) -> np.ndarray:
-    """After each id, the state whose context is as long as the last level's; 0 for none."""
-    state = np.where((ids >= 0) & (ids < n_context), ids + 1, 0)
-    for codes, first in levels:
-        code = _gram_codes(state, ids)
-        at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-        state = np.where(codes[at] == code, first + at, 0)
-    return state
-
-
-def _gram_codes(state: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Code of the context before each id and the id; -1 where either is unknown."""
-    code = np.full(len(ids), -1, np.int64)
-    code[1:] = np.where((state[:-1] > 0) & (ids[1:] >= 0), state[:-1] << _ID_BITS | ids[1:], -1)
-    return code
-
+    first: np.ndarray
+    hashes: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.ChunkedArray) -> Grams:
+        parts = [token_hashes(part) for _, part in text_slices(texts.combine_chunks())]
+        tokens = np.concatenate([hashes for hashes, _ in parts])
+        first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(at) for _, at in parts]))])
+        # every text ends with END, so the token before a text's first one is END too
+        pairs = np.roll(tokens, 1) * _PAIR[0] + tokens * _PAIR[1] + _PAIR[2]
+        pairs = (pairs ^ (pairs >> np.uint64(32))) * _PAIR[1]
+        hashes, which = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
+        return cls(first, hashes, which[: len(tokens)], which[len(tokens) :])
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.astype(np.int64).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    parts = [pa.decompress(one, 8 * size, "zstd", asbytes=True) for one, size in zip(packed.to_pylist(), sizes.tolist())]
+    return np.frombuffer(b"".join(parts), np.int64)
+
+
+def _ask(block: pa.Table, ranges: int) -> pa.Table:
+    """For each range of hashes, the block's n-grams in it and how often its training texts hold them."""
+    grams = Grams.of(block.column("text"))
+    train = np.repeat(block.column("train").to_numpy(), np.diff(grams.first))
+    seen = np.bincount(np.concatenate([grams.word[train], grams.pair[train]]), minlength=len(grams.hashes))
+    part = ((grams.hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    parts, at = np.unique(part, return_index=True)
+    cuts = np.append(at, len(part))
+    columns = {
+        "block": pa.array(np.full(len(parts), block.column("block")[0].as_py())),
+        "range": pa.array(parts.astype(np.int64)),
+        "hashes": pa.LargeListArray.from_arrays(cuts, grams.hashes.view(np.int64)).cast(pa.list_(pa.int64())),
+        "counts": pa.array([_pack(seen[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+    }
+    return pa.table(columns)
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Counts over all blocks for the n-grams of one range, in the order in which each block asked."""
+    lists = asked.column("hashes").combine_chunks()
+    sizes = lists.value_lengths().to_numpy()
+    distinct, which = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, which, _unpack(asked.column("counts"), sizes))
+    counts, ends = total[which], np.cumsum(sizes)
+    packed = pa.array([_pack(counts[b - n : b]) for n, b in zip(sizes, ends)], pa.binary())
+    return pa.table(
+        {"block": asked.column("block"), "range": asked.column("range"), "size": pa.array(sizes.astype(np.int64)), "counts": packed}
+    )
 
-def _count_grams(encoded: DataFrame, start: int, n_context: int, levels: list, least: int) -> list[tuple[int, int]]:
-    """(code, n) of the n-grams one longer than the last level's contexts, if seen `least` times."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = np.concatenate([[start], batch.column(0).flatten().to_numpy()]).astype(np.int64)
-            code = _gram_codes(_context_states(ids, n_context, levels), np.where(ids < n_context, ids, -1))
-            code, n = np.unique(code[code >= 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["code", "n"])
-
-    grams = encoded.where("train").select("ids").mapInArrow(run, "code long, n long")
-    rows = grams.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()
-    return sorted((r.code, r.n) for r in rows)
+class Automaton(NamedTuple):
+    """States are words; log10 weights of arcs to a next word, of failure arcs, and of words without context."""
 
+    arcs: dict[int, float]
+    failure: list[float]
+    unigram: list[float]
 
-def build_model(encoded: DataFrame, counts: list[int], end: int, total: int, distinct: int, order: int = ORDER) -> Model:
-    """Count n-grams length by length and join their interpolated estimates into an automaton.
+    @classmethod
+    def of(cls, grams: Grams, counts: np.ndarray, total: int, distinct: int) -> Automaton:
+        """An arc's probability is its share of the state's count, with PRIOR words of the context-free estimate added."""
+        unigram = (counts + 1) / (total + distinct + 1)
+        before = np.roll(grams.word, 1)
+        pair, at = np.unique(grams.pair, return_index=True)
+        seen = counts[pair] > 0
+        pair, at = pair[seen], at[seen]
+        state, word = before[at], grams.word[at]
+        weight = np.log10((counts[pair] + PRIOR * unigram[word]) / (counts[state] + PRIOR))
+        arcs = dict(zip((state << 32 | word).tolist(), weight.tolist()))
+        return cls(arcs, np.log10(PRIOR / (counts + PRIOR)).tolist(), np.log10(unigram).tolist())
+
+    def score(self, words: list[int], state: int) -> float:
+        """log10 probability of a text's words, read once from left to right from a state on."""
+        arcs, failure, unigram = self
+        total = 0.0
+        for word in words:
+            arc = arcs.get(state << 32 | word)
+            total += failure[state] + unigram[word] if arc is None else arc
+            state = word
+        return total
 
-    An arc's estimate is its discounted share of the context plus the context's spare
-    mass times the estimate of the next shorter context; that spare mass is the weight
-    of the failure arc. `counts` are those of the frequent words, by id.
-    """
-    n_context = sum(n >= CONTEXT * total for n in counts)
-    unigram = [float(x) for x in np.log10((np.array(counts, float) + 1) / (total + distinct + 1))]
-    start = end + 1 if 0 <= end < n_context else 0
-    model = Model({}, [0.0] * (n_context + 1), [0] * (n_context + 1), unigram, n_context, start)
-    seen = [total, *counts[:n_context]]
-    contexts: dict[int, int] = {}
-    levels: list[tuple[np.ndarray, int]] = []
-    for length in range(2, order + 1):
-        grams = _count_grams(encoded, end, n_context, levels, max(2, int(ARC * total)))
-        longer = [(code, n) for code, n in grams if n >= CONTEXT * total and code & (1 << _ID_BITS) - 1 != end]
-        if length < order:
-            first = len(seen)
-            for code, n in longer:
-                state, word = code >> _ID_BITS, code & (1 << _ID_BITS) - 1
-                model.shorter.append(model.after(model.shorter[state], word, contexts))
-                model.backoff.append(0.0)
-                seen.append(n)
-            contexts |= {code: first + i for i, (code, _) in enumerate(longer)}
-        spare: dict[int, float] = {}
-        for code, n in grams:
-            spare[code >> _ID_BITS] = spare.get(code >> _ID_BITS, 1.0) - (n - DISCOUNT) / seen[code >> _ID_BITS]
-        arcs = {}
-        for code, n in grams:
-            state, word = code >> _ID_BITS, code & (1 << _ID_BITS) - 1
-            lower = 10 ** model.probability(model.shorter[state], word)
-            p = (n - DISCOUNT) / seen[state] + spare[state] * lower
-            arcs[code] = (float(np.log10(p)), model.after(state, word, contexts))
-        for state, mass in spare.items():
-            model.backoff[state] = float(np.log10(mass))
-        model.arcs.update(arcs)
-        if not longer:
-            break
-        levels.append((np.array([code for code, _ in longer]), len(seen) - len(longer)))
-    return model
-
-
-def encode(texts: DataFrame, words: np.ndarray, ids: np.ndarray) -> DataFrame:
-    """Rows of `texts` with their text as ids of frequent words (RARE for others) and the rare words' hashes."""
-    kept = [c for c in texts.columns if c != "text"]
-    shared = texts.sparkSession.sparkContext.broadcast((words, ids))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, id_of = shared.value
-        for batch in batches:
-            for at, part in text_slices(batch.column(len(kept))):
-                tokens, first = token_hashes(part)
-                place = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
-                frequent = known[place] == tokens if len(known) else np.zeros(len(tokens), bool)
-                coded = np.where(frequent, id_of[place], RARE) if len(known) else np.full(len(tokens), RARE)
-                rare_first = np.concatenate([[0], np.cumsum(~frequent)])[first]
-                columns = [
-                    pa.ListArray.from_arrays(first.astype(np.int32), coded.astype(np.int32)),
-                    pa.ListArray.from_arrays(rare_first.astype(np.int32), tokens[~frequent]),
-                ]
-                same = batch.slice(at, len(part)).columns[:-1]
-                yield pa.RecordBatch.from_arrays([*same, *columns], [*kept, "ids", "rare"])
-
-    made = texts.select(*kept).withColumns(
-        {"ids": F.lit(None).cast("array<int>"), "rare": F.lit(None).cast("array<long>")}
+def _score(block: pa.Table, answers: pa.Table, total: int, distinct: int) -> pa.Table:
+    grams = Grams.of(block.column("text"))
+    answers = answers.sort_by("range")
+    counts = _unpack(answers.column("counts"), answers.column("size").to_numpy())
+    automaton = Automaton.of(grams, counts, total, distinct)
+    first, words, end = grams.first, grams.word.tolist(), int(grams.word[-1])
+    known = counts[grams.word] > 0
+    base = np.array(automaton.unigram)[grams.word]
+    return pa.table(
+        {
+            "id": block.column("id"),
+            "train": block.column("train"),
+            "n_tokens": pa.array(np.diff(first)),
+            "n_known": pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])),
+            "base_score": pa.array(np.add.reduceat(base, first[:-1])),
+            "score": pa.array([automaton.score(words[a:b], end) for a, b in zip(first.tolist(), first[1:].tolist())]),
+        }
     )
-    return texts.select(*kept, "text").mapInArrow(run, made.schema)
 
 
 def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -218,57 +173,33 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
     A text is its lower-cased words and a text end. Rows where `train` holds teach the
     model (null counts as false). base_score is the text's log10 probability under
     add-one unigrams, score that under the automaton; n_known counts tokens seen in
-    training. Null texts are empty; with no training rows both scores are 0. Word
-    counts of rare words are joined by 64-bit hash.
+    training. Null texts are empty; with no training rows both scores are 0. Words are
+    told apart by 64-bit hash. Ids and texts deal rows into blocks; repeated rows stay repeated.
     """
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.col(id_column).alias("id"),
-        F.coalesce(train, F.lit(False)).alias("train"),
-        F.col(text).alias("text"),
+        F.col(id_column).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text).alias("text")
     )
-    counts = stored(count_words(rows.where("train")), "word-counts")
+    counts = count_words(rows.where("train"))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= F.lit(FREQUENT * total)).orderBy(F.desc("n"), "word").toPandas()
-    hashes = frequent["word"].to_numpy(np.int64)
-    order = np.argsort(hashes)
-    encoded = stored(encode(rows, hashes[order], order), "encoded-texts")
-
-    frequent_counts = frequent["n"].tolist()
-    end = int(np.flatnonzero(hashes == END)[0]) if END in hashes else RARE
-    model = build_model(encoded, frequent_counts, end, total, distinct)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
-        unigram = np.array([*automaton.unigram, 0.0])  # RARE is -1: the last
-        for batch in batches:
-            ids = batch.column(3)
-            flat, n = ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
-            first = np.cumsum(n) - n
-            base = np.add.reduceat(unigram[flat], first) if len(n) else np.zeros(0)
-            known = np.add.reduceat((flat != RARE).astype(np.int64), first) if len(n) else np.zeros(0, np.int64)
-            score = [automaton.score(one) for one in ids.to_pylist()]
-            made = [pa.array(n.astype(np.int64)), pa.array(known), pa.array(base), pa.array(score, pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *made], scored.names)
-
-    scored = encoded.select("row", "id", "train").withColumns(
-        {"n_tokens": F.lit(0).cast("long"), "known": F.lit(0).cast("long"), "base": F.lit(0.0), "score": F.lit(0.0)}
-    ).schema
-    found = encoded.select("row", "id", "train", "ids").mapInArrow(run, scored)
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    rare = rare.groupBy("row").agg(
-        F.sum(F.log10(n + 1) - F.lit(float(np.log10(total + distinct + 1)))).alias("rare_score"),
-        F.count("n").alias("rare_known"),
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
+    asked = rows.groupBy("block").applyInArrow(
+        lambda block: _ask(block, blocks), "block long, range long, hashes array<long>, counts binary"
+    )
+    answers = asked.groupBy("range").applyInArrow(_answer, "block long, range long, size long, counts binary")
+    id_type = rows.schema["id"].dataType.simpleString()
+    scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        lambda block, answer: _score(block, answer, total, distinct),
+        f"id {id_type}, train boolean, n_tokens long, n_known long, base_score double, score double",
     )
-    more = F.coalesce("rare_score", F.lit(0.0))
-    return found.join(rare, "row", "left").select(
+    return scored.select(
         F.col("id").alias(id_column),
         "train",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        "base_score",
+        "score",
     )
