@@ -77,12 +77,18 @@ class Grams(NamedTuple):
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    return pa.compress(numbers.astype(np.int64).tobytes(), "zstd", asbytes=True)
+    """Numbers as compressed bytes: all leading bytes first, which are mostly zero."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
-    parts = [pa.decompress(one, 8 * size, "zstd", asbytes=True) for one, size in zip(packed.to_pylist(), sizes.tolist())]
-    return np.frombuffer(b"".join(parts), np.int64)
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64)[:, 0]
+
+
+def _unpack_all(packed: pa.ChunkedArray, sizes: pa.ChunkedArray) -> list[np.ndarray]:
+    return [_unpack(one, size) for one, size in zip(packed.to_pylist(), sizes.to_pylist())]
 
 
 def _ask(block: pa.Table, ranges: int) -> pa.Table:
@@ -96,7 +102,9 @@ def _ask(block: pa.Table, ranges: int) -> pa.Table:
     columns = {
         "block": pa.array(np.full(len(parts), block.column("block")[0].as_py())),
         "range": pa.array(parts.astype(np.int64)),
-        "hashes": pa.LargeListArray.from_arrays(cuts, grams.hashes.view(np.int64)).cast(pa.list_(pa.int64())),
+        "size": pa.array(np.diff(cuts)),
+        # sorted hashes lie close together, so their steps are shorter than they are
+        "steps": pa.array([_pack(np.diff(grams.hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])], pa.binary()),
         "counts": pa.array([_pack(seen[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
     }
     return pa.table(columns)
@@ -104,16 +112,14 @@ def _ask(block: pa.Table, ranges: int) -> pa.Table:
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Counts over all blocks for the n-grams of one range, in the order in which each block asked."""
-    lists = asked.column("hashes").combine_chunks()
-    sizes = lists.value_lengths().to_numpy()
-    distinct, which = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    sizes = asked.column("size")
+    hashes = np.concatenate([np.cumsum(steps) for steps in _unpack_all(asked.column("steps"), sizes)])
+    distinct, which = np.unique(hashes, return_inverse=True)
     total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, which, _unpack(asked.column("counts"), sizes))
-    counts, ends = total[which], np.cumsum(sizes)
-    packed = pa.array([_pack(counts[b - n : b]) for n, b in zip(sizes, ends)], pa.binary())
-    return pa.table(
-        {"block": asked.column("block"), "range": asked.column("range"), "size": pa.array(sizes.astype(np.int64)), "counts": packed}
-    )
+    np.add.at(total, which, np.concatenate(_unpack_all(asked.column("counts"), sizes)))
+    cuts = np.cumsum(sizes.to_numpy())[:-1]
+    packed = pa.array([_pack(counts) for counts in np.split(total[which], cuts)], pa.binary())
+    return asked.drop_columns(["steps", "counts"]).append_column("counts", packed)
 
 
 class Automaton(NamedTuple):
@@ -150,7 +156,7 @@ class Automaton(NamedTuple):
 def _score(block: pa.Table, answers: pa.Table, total: int, distinct: int) -> pa.Table:
     grams = Grams.of(block.column("text"))
     answers = answers.sort_by("range")
-    counts = _unpack(answers.column("counts"), answers.column("size").to_numpy())
+    counts = np.concatenate(_unpack_all(answers.column("counts"), answers.column("size")))
     automaton = Automaton.of(grams, counts, total, distinct)
     first, words, end = grams.first, grams.word.tolist(), int(grams.word[-1])
     known = counts[grams.word] > 0
@@ -186,7 +192,7 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
 
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
     asked = rows.groupBy("block").applyInArrow(
-        lambda block: _ask(block, blocks), "block long, range long, hashes array<long>, counts binary"
+        lambda block: _ask(block, blocks), "block long, range long, size long, steps binary, counts binary"
     )
     answers = asked.groupBy("range").applyInArrow(_answer, "block long, range long, size long, counts binary")
     id_type = rows.schema["id"].dataType.simpleString()
