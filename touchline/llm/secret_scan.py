@@ -2,8 +2,8 @@
 
 Each text starts a worklist. A layer is scanned, then everything in it that decodes
 (percent and Unicode escapes, base64, compressed bytes) joins the list as a new layer
-with a map of its characters to the text's, until nothing new turns up. Layers seen
-before are not read again, so data that decodes to itself ends.
+with a map of its characters to the text's, until nothing new turns up. A layer seen
+before at the same place is not read again, so data that decodes to itself ends.
 """
 
 from __future__ import annotations
@@ -141,7 +141,7 @@ def _decode_base64(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
 def find_in_text(text: str) -> list[tuple[str, int, int]]:
     """All credentials of a text as (kind, start, end) in code points, by start, then kind, then end."""
     found = set()
-    work, seen = [Layer(text)], {text}
+    work, seen = [Layer(text)], {(text, 0, len(text))}
     while work:
         layer = work.pop()
         for kind, start, end in scan_plain(layer.text):
@@ -157,8 +157,8 @@ def find_in_text(text: str) -> list[tuple[str, int, int]]:
             else:
                 found.add(("packed", *one))
         for one in decoded:
-            if one is not None and one.text not in seen:
-                seen.add(one.text)
+            if one is not None and (key := (one.text, *one.source(0, len(one.text)))) not in seen:
+                seen.add(key)
                 work.append(one)
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
