@@ -9,7 +9,6 @@ before at the same place is not read again, so data that decodes to itself ends.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
@@ -32,6 +31,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]++)+")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f]")
 
 
 class Layer(NamedTuple):
@@ -67,21 +69,20 @@ def scan_plain(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", *found.span()
 
 
-def _decode_escapes(layer: Layer, escapes: re.Pattern, size: int, codec: str) -> Layer | None:
-    """The layer with runs of escapes replaced by what they stand for; None if none decodes."""
+def _decode_escapes(layer: Layer, escapes: re.Pattern, size: int, codec: str, errors: str) -> Layer | None:
+    """The layer with runs of escapes replaced by what they stand for; None without escapes.
+
+    `errors` names how units that are not valid text are kept.
+    """
     first, last = None, None
     parts, starts, ends, done = [], [], [], 0
     for run in escapes.finditer(layer.text):
-        units = bytes.fromhex(re.sub(r"%|\\u", "", run[0]))
-        try:
-            decoded = units.decode(codec)
-        except UnicodeDecodeError:
-            continue
+        decoded = bytes.fromhex(re.sub(r"%|\\u", "", run[0])).decode(codec, errors)
         if first is None:
             first, last = layer.bounds()
         a, b = run.span()
         # each character takes as many escapes as it has units
-        width = np.array([len(c.encode(codec)) for c in decoded]) // (2 if codec == "utf-16-be" else 1)
+        width = np.array([len(c.encode(codec, errors)) for c in decoded]) // (2 if codec == "utf-16-be" else 1)
         to = a + size * np.cumsum(width)
         parts += [layer.text[done:a], decoded]
         starts += [first[done:a], first[to - size * width]]
@@ -103,39 +104,77 @@ def _unpack(data: bytes) -> bytes | None:
         return None
 
 
+def _base64_runs(text: str) -> Iterator[tuple[str, np.ndarray]]:
+    """Base64 runs and where their characters are: each run on its own, then lines of equal width as one.
+
+    The last line of such a block may be shorter.
+    """
+    for run in _BASE64.finditer(text):
+        yield run[0].rstrip("="), np.arange(*run.span())
+    for block in _BASE64_LINES.finditer(text):
+        lines = [line.span() for line in _BASE64_LINE.finditer(text, *block.span())]
+        width = [b - a for a, b in lines]
+        i = 0
+        while i < len(lines) - 1:
+            j = i + 1
+            while j < len(lines) and width[j] == width[i]:
+                j += 1
+            # a shorter line ends this block, and may start the next one
+            last = j + (j < len(lines) and width[j] < width[i])
+            if width[i] >= 16 and last > i + 1:
+                some = lines[i:last]
+                yield "".join(text[a:b] for a, b in some), np.concatenate([np.arange(a, b) for a, b in some])
+            i = j
+
+
+def _readings(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """Texts that bytes may stand for, each with its first byte and bytes a character; 0 for UTF-8.
+
+    Bytes that are not clean UTF-8 are read as Latin-1, which keeps all ASCII in them, and
+    with zero bytes also as UTF-16 from the first and the second byte, which covers both byte orders.
+    """
+    try:
+        text = data.decode()
+        if not _CONTROL.search(text):
+            yield text, 0, 0
+            return
+    except UnicodeDecodeError:
+        pass
+    yield data.decode("latin-1"), 0, 1
+    if 0 in data:
+        for first in (0, 1):
+            units = np.frombuffer(data[first:] + bytes((len(data) - first) % 2), "<u2")
+            yield units.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass"), first, 2
+
+
 def _decode_base64(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
-    """A layer for each base64 run that holds text, or text once unpacked; spans of runs too large to unpack."""
+    """Layers for what each base64 run holds, unpacked if compressed; spans of runs too large to unpack."""
     first = last = None
-    for run in _BASE64.finditer(layer.text):
-        body = run[0].rstrip("=")
-        try:
-            data = base64.b64decode(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4), validate=True)
-        except binascii.Error:
-            continue
-        a, b = run.span()
+    for body, at in _base64_runs(layer.text):
+        # a single character after the last group of four holds no byte
+        body = body[: len(body) - (len(body) % 4 == 1)]
+        data = base64.b64decode(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4))
         packed = False
         while (inner := _unpack(data)) is not None and inner != data:
             data, packed = inner, True
             if len(data) > MAX_UNPACKED:
                 break
+        start, end = layer.source(int(at[0]), int(at[-1]) + 1)
         if len(data) > MAX_UNPACKED:
-            yield layer.source(a, b)
-            continue
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
-            continue
-        if not text or any(ord(c) < 32 and c not in "\t\n\r" for c in text):
+            yield start, end
             continue
-        if packed:
-            start, end = layer.source(a, b)
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end))
-        else:
+        for text, skipped, width in _readings(data):
+            if not text:
+                continue
+            if packed:
+                yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
+                continue
             if first is None:
                 first, last = layer.bounds()
-            to = np.cumsum([len(c.encode()) for c in text])
-            since = np.concatenate([[0], to[:-1]])
-            yield Layer(text, first[a + since * 8 // 6], last[a + (to * 8 - 1) // 6])
+            to = np.cumsum([len(c.encode()) for c in text]) if not width else skipped + width * np.arange(1, len(text) + 1)
+            since = np.concatenate([[skipped], to[:-1]])
+            to = np.minimum(to, len(data))
+            yield Layer(text, first[at[since * 8 // 6]], last[at[(to * 8 - 1) // 6]])
 
 
 def find_in_text(text: str) -> list[tuple[str, int, int]]:
@@ -148,9 +187,9 @@ def find_in_text(text: str) -> list[tuple[str, int, int]]:
             found.add((kind, *layer.source(start, end)))
         decoded = []
         if "%" in layer.text:
-            decoded.append(_decode_escapes(layer, _PERCENT, 3, "utf-8"))
+            decoded.append(_decode_escapes(layer, _PERCENT, 3, "utf-8", "surrogateescape"))
         if "\\u" in layer.text:
-            decoded.append(_decode_escapes(layer, _UNICODE, 6, "utf-16-be"))
+            decoded.append(_decode_escapes(layer, _UNICODE, 6, "utf-16-be", "surrogatepass"))
         for one in _decode_base64(layer):
             if isinstance(one, Layer):
                 decoded.append(one)
