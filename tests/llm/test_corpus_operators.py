@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,18 @@ def test_benchmark_passages_tolerate_replaced_words(spark):
     assert decontaminate.find_benchmark_passages(docs.limit(0), spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("n", range(decontaminate.EQUAL, decontaminate.WINDOW + 1))
+def test_seeds_reach_passages_wherever_words_are_replaced(n):
+    words = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    first = np.array([0, n])
+    seeds = lambda hashes: {pair for at, seed in decontaminate.seeds(hashes, first) for pair in zip(at.tolist(), seed.tolist())}
+    item = seeds(words)
+    for places in combinations(range(n), n - decontaminate.EQUAL):
+        changed = words.copy()
+        changed[list(places)] += np.uint64(1)
+        assert item & seeds(changed), places
+
+
 def test_likelihoods_equal_counting_and_gain_from_context(spark):
     rng = random.Random(4)
     phrases = [" ".join(rng.sample(WORDS, 4)) for _ in range(12)]

@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from touchline.llm.store import stored
 from touchline.llm.words import PUNCTUATION_TOO, hash_ranges, split_words, text_slices
 
-#: Positions that count, of up to nine words; the others may differ.
-MASKS = ((0, 1, 2, 4, 5, 6), (0, 1, 3, 4, 6, 7), (0, 2, 3, 4, 7, 8))
+#: Positions that count, of up to nine words; the others may differ. Wherever the WINDOW - EQUAL
+#: replaced words of a window are, one of these fits between them.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 7, 8), (0, 1, 4, 6, 7), (0, 1, 3, 4, 5))
 #: A passage matches where, of so many words in a row, so many are equal.
 WINDOW = 12
 EQUAL = 9
 #: 8 MB of bits; with more than some ten million seeds it lets more places through, and stays right.
 BITMAP_BITS = 26
 
-_FACTORS = (2 * np.random.default_rng(2).integers(1, 2**62, (len(MASKS), 6)) + 1).astype(np.uint64)
+_FACTORS = (2 * np.random.default_rng(2).integers(1, 2**62, (len(MASKS), len(MASKS[0]))) + 1).astype(np.uint64)
 
 
 def seeds(hashes: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
