@@ -231,6 +231,17 @@ def test_mix_meets_targets_and_repeats(spark, monkeypatch):
     assert mixing.mix_sources(docs.limit(0), {}).count() == 0
 
 
+def test_order_of_rows_does_not_change_copies():
+    rng = np.random.default_rng(9)
+    for _ in range(20):
+        rows = pa.table({"size": np.array([100.0] + [3.0] * 39), "fraction": np.full(40, 0.37), "chance": rng.random(40)})
+        results = []
+        for order in (np.arange(40), rng.permutation(40)):
+            settled = mixing._settle_group(rows.take(pa.array(order)), True)
+            results.append(dict(zip(order.tolist(), settled["fraction"].to_pylist())))
+        assert results[0] == results[1]
+
+
 def test_pivotal_rounding_keeps_expected_copies():
     rng = np.random.default_rng(8)
     size, fraction = np.array([9.0, 5, 4, 2, 1, 7]), np.array([0.5, 0.2, 0.9, 0.4, 0.7, 0.3])

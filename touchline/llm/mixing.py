@@ -82,12 +82,11 @@ def close(size: np.ndarray, fraction: np.ndarray) -> np.ndarray:
 
 def _settle_group(table: pa.Table, last: bool) -> pa.Table:
     size, fraction, chance = (table.column(c).to_numpy() for c in ("size", "fraction", "chance"))
-    # large documents first, so that the last one open is small
+    # large documents first, so that the last one open is small; chance orders equal ones, however rows arrive
     order = np.lexsort((chance, -size))
+    rounded = settle(size[order], fraction[order], chance[order])
     settled = np.empty(len(order))
-    settled[order] = settle(size[order], fraction[order], chance[order])
-    if last:
-        settled = close(size, settled)
+    settled[order] = close(size[order], rounded) if last else rounded
     at = table.schema.get_field_index("fraction")
     return table.set_column(at, table.schema.field(at), pa.array(settled))
 
