@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +45,78 @@ _GRANTS = {
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
     "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
 }
-#: Licence and text: short notices in the usual wordings, and the grants that open longer licences.
+_GNU = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+_LATER = _GNU + "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+_ONLY = _GNU + "the Free Software Foundation, version {}."
+_GNU_LICENCES = {
+    "GPL-1.0": ("General Public License", "1"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. "
+)
+_BSD_ADVERTISING = (
+    "3. All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the copyright holder. "
+)
+_BSD_NAMES = (
+    "{}. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+_BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE "
+    "USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+#: Headers and texts as their publishers word them.
+_STANDARD = [
+    *((name, _LATER.format(*of)) for name, of in _GNU_LICENCES.items()),
+    *((name, _ONLY.format(*of)) for name, of in _GNU_LICENCES.items()),
+    # tells this licence's full text from that of GPL-3.0, which it mostly repeats
+    (
+        "AGPL-3.0",
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+        "specifically designed to ensure cooperation with the community in the case of network server software.",
+    ),
+    # whole texts, as the conditions of each are part of the next one's
+    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NAMES.format(3) + _BSD_DISCLAIMER),
+    ("BSD-4-Clause", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NAMES.format(4) + _BSD_DISCLAIMER),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    *(
+        (f"CC-{kind}-{version}", f"Creative Commons {long} {version} {area}")
+        for kind, long in {
+            "BY": "Attribution",
+            "BY-SA": "Attribution-ShareAlike",
+            "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        }.items()
+        for version, area in (("3.0", "Unported"), ("4.0", "International"))
+    ),
+]
+_FULL_TEXTS = [
+    (file.name.removesuffix(".txt"), file.read_text("utf-8"))
+    for file in sorted(files("touchline.llm").joinpath("licence_texts").iterdir(), key=lambda file: file.name)
+]
+#: Licence and text: short notices in the usual wordings, grants that open longer licences, standard headers, full texts.
 TEMPLATES = [(name, f"{verb} {long}") for name, names in _NAMES.items() for long in names for verb in _VERBS]
-TEMPLATES += list(_GRANTS.items())
+TEMPLATES += [*_GRANTS.items(), *_STANDARD, *_FULL_TEXTS]
 
 
 def _bigrams(hashes: np.ndarray) -> np.ndarray:
@@ -58,24 +128,31 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_ranges(words.data, words.start, words.end), words.first
 
 
-def _best_passage(bigrams: dict[int, int], hits: list[int], template: Counter) -> tuple[float, int, int]:
+def _best_passage(hits: np.ndarray, bigrams: np.ndarray, template: Counter) -> tuple[float, int, int]:
     """The passage most like a template: its Dice coefficient, first word and number of words.
 
-    A passage starts and ends with a bigram of the template and is of a size that can reach DICE.
+    `hits` are the places of the template's bigrams in a text. A passage starts and ends
+    with one of them and is of a size that can reach DICE; without such a passage all is 0.
     """
     size = template.total()
-    most = int(size * (2 - DICE) / DICE)
+    ends = np.searchsorted(hits, hits + int(size * (2 - DICE) / DICE))
+    # a bigram counts as often as the template has it: unless the hit so many times earlier is in the passage too
+    order = np.argsort(bigrams, kind="stable")
+    earlier = np.arange(len(hits)) - np.array([template[gram] for gram in bigrams[order].tolist()])
+    same = (earlier >= 0) & (bigrams[order[earlier]] == bigrams[order])
+    before = np.empty(len(hits), np.int64)
+    before[order] = np.where(same, order[earlier], -1)
+    room = ends - np.arange(len(hits))
     best = (0.0, 0, 0)
-    for i, start in enumerate(hits):
-        left, shared = template.copy(), 0
-        for end in hits[i:]:
-            if end - start >= most:
-                break
-            if left[bigrams[end]] > 0:
-                left[bigrams[end]] -= 1
-                shared += 1
-                best = max(best, (2 * shared / (size + end - start + 1), -start, end - start + 2))
-    return best[0], -best[1], best[2]
+    for i in np.flatnonzero(2 * room >= DICE * (size + room) - 1e-6).tolist():
+        if 2 * room[i] <= best[0] * (size + room[i]):
+            continue
+        span = hits[i : ends[i]] - hits[i]
+        dice = 2 * np.cumsum(before[i : ends[i]] < i) / (size + span + 1)
+        last = len(dice) - 1 - int(dice[::-1].argmax())
+        if dice[last] > best[0]:
+            best = (float(dice[last]), int(hits[i]), int(span[last]) + 2)
+    return best
 
 
 def find_licences(
@@ -122,9 +199,7 @@ def find_licences(
         for one, a, b in zip(keys[enough].tolist(), begin[enough].tolist(), (begin + times)[enough].tolist()):
             row, template_no = divmod(one, len(names))
             start = int(first[row])
-            hits = at[a:b].tolist()
-            grams_at = dict(zip(hits, found[at[a:b]].tolist()))
-            dice, word, size = _best_passage(grams_at, hits, counters[template_no])
+            dice, word, size = _best_passage(at[a:b], found[at[a:b]], counters[template_no])
             if dice >= DICE:
                 passages.setdefault(row, []).append((dice, word - start, size, names[template_no]))
         for row, some in passages.items():
