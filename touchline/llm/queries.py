@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from touchline.llm.chat import summarise_chats
 from touchline.llm.decontaminate import find_benchmark_passages
+from touchline.llm.embedding_copies import near_vectors
+from touchline.llm.hard_negatives import hard_negatives
 from touchline.llm.language_model import score_texts
 from touchline.llm.licences import find_licences
 from touchline.llm.mixing import mix_sources, word_count
+from touchline.llm.prefix_trie import prefix_trie
 from touchline.llm.quality import score_quality
 from touchline.llm.secret_scan import KINDS, find_secrets
 from touchline.llm.simhash import near_duplicates
@@ -122,3 +125,20 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = judge_texts(read_input(spark, tables_dir, "documents"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, "n_tokens", "n_byte_tokens", "entropy")
+
+
+def vector_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth vector and each of its closest vectors of the same label."""
+    return hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def vector_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of near-duplicates of every vector; one vector of each group is kept."""
+    found = near_vectors(read_input(spark, tables_dir, "embeddings"))
+    kept = F.col("vec_id") == F.col("component")
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), kept.alias("kept"))
+
+
+def conversation_prefixes(conversations: DataFrame) -> DataFrame:
+    """Every sequence of turns that conversations (conv_id, turns) begin with, and what sharing it saves."""
+    return prefix_trie(conversations)
