@@ -93,7 +93,7 @@ def bucket_keys(vectors: np.ndarray, hashes: int) -> np.ndarray:
     keys whatever other vectors are hashed along with it.
     """
     length = _padded(vectors.shape[1])
-    probes = probes_for(hashes)
+    probes = min(probes_for(hashes), min(AXES, length) ** hashes)
     found = np.empty((len(vectors), TABLES * probes), np.int64)
     for start in range(0, len(vectors), 1024):
         some = vectors[start : start + 1024]
