@@ -6,6 +6,7 @@ from touchline.functions.dates import (
     parse_date_strict,
     previous_season,
     season_code,
+    season_start,
     week_label,
 )
 from touchline.functions.keys import surrogate_key
@@ -20,6 +21,7 @@ __all__ = [
     "previous_season",
     "rounded_ratio",
     "season_code",
+    "season_start",
     "surrogate_key",
     "to_goals",
     "utc_text",

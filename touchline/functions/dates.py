@@ -63,6 +63,12 @@ def previous_season(season) -> Column:
     return F.format_string("%02d%02d", F.pmod(first + 99, F.lit(100)), first)
 
 
+def season_start(season) -> Column:
+    """The year in which a season of a four-digit code starts: 9596 is 1995, 2627 is 2026."""
+    first = F.substring(_col(season), 1, 2).cast("int")
+    return F.when(first >= STRICT_PIVOT, 1900 + first).otherwise(2000 + first)
+
+
 def month_label(date) -> Column:
     """yyyy-MM of a date, or NaT when the date is null."""
     d = _col(date)

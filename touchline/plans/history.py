@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import approx, history, odds, reports
+from touchline.operators import approx, cleaning, forecast, history, odds, reports
 from touchline.plans.inputs import MatchData
+from touchline.session import ensure_checkpoint_dir
 
 
 def league_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,3 +81,12 @@ def odds_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def luck_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points won against the points that the odds led one to expect, per team and season."""
     return odds.luck_table(MatchData.load(spark, tables_dir).raw)
+
+
+def season_forecast(
+    spark: SparkSession, tables_dir: str, season: str = reports.CURRENT_SEASON, cutoff: date = date(2027, 1, 5)
+) -> DataFrame:
+    """Expected final points, and chances of the title, the top four and relegation, as known on the cutoff day."""
+    ensure_checkpoint_dir(spark)
+    matches, _ = cleaning.clean_matches(MatchData.load(spark, tables_dir).staged)
+    return forecast.season_forecast(matches, season, cutoff)
