@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.functions import season_start
 from touchline.operators import cleaning, forecast
 from touchline.plans.inputs import MatchData
 
@@ -71,7 +72,9 @@ def test_error_is_lower_than_extrapolation(spark, data_root):
     staged = MatchData.load(spark, os.path.join(data_root, "sf0.001")).staged
     matches = cleaning.clean_matches(staged)[0].checkpoint()
     errors = np.zeros(2)
-    for season, start in (("0910", 2009), ("1718", 2017), ("2526", 2025)):
+    starts = matches.where("season != '2627'").select(season_start("season"), "season").distinct()
+    finished = sorted(map(tuple, starts.collect()))
+    for start, season in (finished[0], finished[len(finished) // 2], finished[-1]):
         cutoff = date(start + 1, 1, 5)
         results = forecast.team_results(matches.where(F.col("season") == season))
         early = F.col("match_date") <= F.lit(cutoff)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import normalise
 from touchline.operators import approx, history, marts, reports, staging
 from touchline.plans import dashboard, feeds, matches, refresh, streams
-from touchline.plans.inputs import MatchData, read_input
+from touchline.plans.inputs import MatchData, StoredMarts, read_input
 from touchline.sources.tables import current_version, read_slices
 from touchline.streaming import incremental
 
@@ -77,24 +77,53 @@ def _stored_marts(spark, tables, wh):
     merged = refresh.merge_run_into_history(spark, tables, warehouse=wh)
     for name in refresh.MART_TABLES:
         rebuilt = refresh._build_mart(name, merged, marts.DEFAULT_AS_OF)
-        stored = read_slices(spark, f"{root}/sliced/{name}", rebuilt.schema)
+        stored = read_slices(spark, f"{root}/sliced", name, rebuilt.schema)
         yield name, normalise(stored.collect()), normalise(rebuilt.collect())
 
 
-def test_upsert_completes_a_run_that_stopped_between_marts(spark, data_root, monkeypatch):
+def _failing(mart):
+    """The mart, but writing its rows fails."""
+    return lambda tm, as_of: mart(tm, as_of).withColumn("team", F.expr("raise_error('stopped')").cast("string"))
+
+
+def test_marts_change_together_or_not_at_all(spark, data_root, monkeypatch):
+    raw = read_input(spark, os.path.join(data_root, "sf0.001"), "match_rows")
+    tables, wh = _tables(spark, data_root, raw.where("season < '2000'")), _fresh()
+    refresh.rebuild_marts(spark, tables, warehouse=wh)
+    root = feeds._store(spark, tables, wh)
+
+    def stored():
+        found = StoredMarts(spark, root)
+        return [normalise(mart.collect()) for mart in (found.standings, found.form, found.scorers)]
+
+    before = stored()
+    raw.where("season >= '2000'").write.mode("append").parquet(f"{tables}/match_rows.parquet")
+    for name in refresh.MART_TABLES:
+        with monkeypatch.context() as patched:
+            patched.setitem(refresh._BUILD, name, _failing(refresh._BUILD[name]))
+            with pytest.raises(Exception, match="stopped"):
+                refresh.rebuild_marts(spark, tables, warehouse=wh)
+        assert stored() == before
+    counts = {r["table_name"]: r["rows"] for r in refresh.rebuild_marts(spark, tables, warehouse=wh).collect()}
+    after = stored()
+    assert all(len(new) > len(old) for new, old in zip(after, before))
+    assert [counts[name] for name in refresh.MART_TABLES] == [len(mart) for mart in after]
+
+
+def test_marts_of_no_rows_are_empty(spark, data_root):
+    raw = read_input(spark, os.path.join(data_root, "sf0.001"), "match_rows")
+    counts = refresh.rebuild_marts(spark, _tables(spark, data_root, raw.limit(0)), warehouse=_fresh())
+    assert {r["rows"] for r in counts.collect()} == {0}
+
+
+def test_upsert_completes_a_run_that_stopped_at_a_mart(spark, data_root, monkeypatch):
     tables, wh = _tables(spark, data_root), _fresh()
-    publish, calls = refresh.tables.publish_slices, []
-
-    def stop_at_third(*args):
-        calls.append(args)
-        if len(calls) == 3:  # the merge, the standings, then the form
-            raise OSError("stopped")
-        publish(*args)
-
-    monkeypatch.setattr(refresh.tables, "publish_slices", stop_at_third)
-    with pytest.raises(OSError):
-        refresh.upsert_mart_slices(spark, tables, warehouse=wh)
-    monkeypatch.undo()
+    last = refresh.MART_TABLES[-1]
+    with monkeypatch.context() as patched:
+        patched.setitem(refresh._BUILD, last, _failing(refresh._BUILD[last]))
+        with pytest.raises(Exception, match="stopped"):
+            refresh.upsert_mart_slices(spark, tables, warehouse=wh)
+    assert current_version(spark, feeds._store(spark, tables, wh) + "/sliced/manifest") is None
     refresh.upsert_mart_slices(spark, tables, warehouse=wh)
     for name, stored, rebuilt in _stored_marts(spark, tables, wh):
         assert stored and stored == rebuilt, name

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import marts, staging
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_together
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,13 +62,15 @@ class MatchData:
         return marts.top_scorers(self.team_rows, self.as_of)
 
 
+MART_TABLES = ["fct_league_standings", "fct_team_form", "fct_top_scorers"]
+
+
 class StoredMarts:
-    """Marts published earlier in the folder `store`, read as they are."""
+    """Marts published earlier in the folder `store`, read as they are, all of the same version."""
 
     def __init__(self, spark: SparkSession, store: str):
-        self.standings = self.team_totals = read_table(spark, f"{store}/fct_league_standings")
-        self.form = read_table(spark, f"{store}/fct_team_form")
-        self.scorers = read_table(spark, f"{store}/fct_top_scorers")
+        self.standings, self.form, self.scorers = read_together(spark, f"{store}/marts", MART_TABLES)
+        self.team_totals = self.standings
 
 
 def season_marts(spark: SparkSession, tables_dir: str, season: str | None, store: str | None) -> MatchData | StoredMarts:

@@ -1,7 +1,8 @@
 """Refresh jobs: rebuild the marts, the whole daily job, and incremental merges.
 
 Published tables are versioned (see touchline.sources.tables): a table is replaced
-only once its new version is complete, and a rerun writes the same contents again.
+only once its new version is complete, the three marts only once all are, and a rerun
+writes the same contents again.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ from pyspark.sql import functions as F
 
 from touchline.operators import cleaning, marts, reports, staging
 from touchline.plans import feeds as feed_jobs
-from touchline.plans.inputs import read_input
+from touchline.plans.inputs import MART_TABLES, StoredMarts, read_input
 from touchline.session import ensure_checkpoint_dir
 from touchline.sources import feeds, tables
 
 log = logging.getLogger(__name__)
 
-MART_TABLES = ["fct_league_standings", "fct_team_form", "fct_top_scorers"]
 SLICE = ["season", "league"]
 RAW_SLICE = ["season", "league_code"]
 
@@ -33,14 +33,10 @@ def _build_mart(name: str, raw: DataFrame, as_of: datetime | None) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, raw: DataFrame, root: str, as_of: datetime | None) -> dict[str, int]:
-    """Publish staged matches as a view and the three marts as tables; return row counts."""
-    staged = staging.stage_matches(raw)
-    staged.createOrReplaceTempView("stg_matches")
-    counts = {"stg_matches": spark.table("stg_matches").count()}
-    for name in MART_TABLES:
-        tables.publish_table(_build_mart(name, raw, as_of), f"{root}/{name}")
-        counts[name] = tables.read_table(spark, f"{root}/{name}").count()
-    return counts
+    """Publish staged matches as a view and the three marts as tables, all at once; return row counts."""
+    counts = tables.publish_together({name: _build_mart(name, raw, as_of) for name in MART_TABLES}, f"{root}/marts")
+    staging.stage_matches(raw).createOrReplaceTempView("stg_matches")
+    return {"stg_matches": spark.table("stg_matches").count()} | counts
 
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -68,7 +64,8 @@ def league_pages(
     if store is None:
         store = feed_jobs._store(spark, tables_dir, warehouse)
         publish_marts(spark, read_input(spark, tables_dir, "match_rows"), store, as_of)
-    return reports.league_pages(*[tables.read_table(spark, f"{store}/{name}") for name in MART_TABLES])
+    stored = StoredMarts(spark, store)
+    return reports.league_pages(stored.standings, stored.form, stored.scorers)
 
 
 def clean_match_history(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -127,10 +124,10 @@ def merge_run(spark: SparkSession, tables_dir: str, run_id: int, root: str) -> D
         log.warning("run %s: slice %s/%s kept, a feed was missing", run_id, row["season"], row["league_code"])
     complete = slices.where(F.col("complete")).select(*RAW_SLICE)
     new_rows = feed_jobs.align(incoming.join(complete, RAW_SLICE, "left_semi"), base.columns, keep_extra=False)
-    tables.publish_slices(new_rows, store, RAW_SLICE, complete)
+    tables.publish_slices({"rows": new_rows}, store, RAW_SLICE, complete)
     replaced = tables.read_manifest(spark, store).select("_slice")
     kept = base.withColumn("_slice", tables.slice_key(RAW_SLICE)).join(replaced, "_slice", "left_anti")
-    return kept.select(*base.columns).unionByName(tables.read_slices(spark, store, base.schema))
+    return kept.select(*base.columns).unionByName(tables.read_slices(spark, store, "rows", base.schema))
 
 
 def merge_run_into_history(
@@ -157,9 +154,9 @@ def upsert_mart_slices(
 ) -> DataFrame:
     """Merge a run, then rebuild only the (season, league) mart slices whose raw rows changed.
 
-    Each mart's manifest notes a digest of the raw rows that every slice was built from.
-    Slices whose rows now differ are rebuilt, mart by mart, so a run that stopped between
-    two marts is completed by the next. Returns the stored standings.
+    The marts' manifest notes a digest of the raw rows that every slice was built from, and
+    slices whose rows now differ are rebuilt. One manifest names the version of a slice in
+    all three marts, so they change together or not at all. Returns the stored standings.
     """
     root = feed_jobs._store(spark, tables_dir, warehouse)
     merged = merge_run(spark, tables_dir, run_id, root)
@@ -168,15 +165,13 @@ def upsert_mart_slices(
     runs = read_input(spark, tables_dir, "feed_files").select(*RAW_SLICE).distinct().join(leagues, "league_code")
     current = fingerprint(merged)
     empty = runs.select(*SLICE).distinct().join(current, SLICE, "left_anti").withColumn("source", F.lit("empty"))
-    # digests and changed rows are fixed once each, since ranking reads its input twice
+    store = f"{root}/sliced"
+    built = tables.read_manifest(spark, store).select("_slice", "source")
+    current = current.unionByName(empty).withColumn("_slice", tables.slice_key(SLICE))
+    # changed slices and their rows are fixed once, since every mart reads them
     ensure_checkpoint_dir(spark)
-    current = current.unionByName(empty).withColumn("_slice", tables.slice_key(SLICE)).checkpoint()
-    schemas = {}
-    for name in MART_TABLES:
-        store = f"{root}/sliced/{name}"
-        built = tables.read_manifest(spark, store).select("_slice", "source")
-        stale = current.join(built, ["_slice", "source"], "left_anti").drop("_slice")
-        mart = _build_mart(name, merged.join(stale, SLICE, "left_semi").checkpoint(), as_of)
-        tables.publish_slices(mart, store, SLICE, stale)
-        schemas[name] = mart.schema
-    return tables.read_slices(spark, f"{root}/sliced/{MART_TABLES[0]}", schemas[MART_TABLES[0]])
+    stale = current.join(built, ["_slice", "source"], "left_anti").drop("_slice").checkpoint()
+    changed = merged.join(stale, SLICE, "left_semi").checkpoint()
+    built = {name: _build_mart(name, changed, as_of) for name in MART_TABLES}
+    tables.publish_slices(built, store, SLICE, stale)
+    return tables.read_slices(spark, store, MART_TABLES[0], built[MART_TABLES[0]].schema)

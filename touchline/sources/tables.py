@@ -4,18 +4,19 @@ A table is a folder of versions. A job writes each new version into its own
 folder, and Spark's commit writes the ``_SUCCESS`` marker only once every file is
 in place; readers take the newest version that has the marker, so they see the
 old rows or the new rows, never a mix, and a failed write leaves the previous
-version as the current one. Sliced tables add a manifest, published the same way,
-that names the version of each slice (for example of each season and league), so
-some slices can be replaced together without rewriting the rest.
+version as the current one. Tables that belong together share one version folder and
+one marker, so they are replaced all at once. Sliced tables add a manifest, published
+the same way, that names the version of each slice (for example of each season and
+league), so some slices can be replaced together without rewriting the rest.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -69,6 +70,31 @@ def read_table(spark: SparkSession, root: str, fmt: str = "parquet", schema: Str
     return (reader.schema(schema) if schema is not None else reader).load(path)
 
 
+def publish_together(frames: Mapping[str, DataFrame], root: str) -> dict[str, int]:
+    """Write several tables as the next version of all of them, and return their rows, counted while writing.
+
+    The marker comes last: if any table fails, readers keep all the old ones.
+    """
+    version = f"{root}/{new_version()}"
+    counts = {}
+    for name, df in frames.items():
+        written = Observation()
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{version}/{name}")
+        counts[name] = written.get["rows"]
+        fs, marker = _fs(df.sparkSession, f"{version}/{MARKER}")
+    if frames:
+        fs.create(marker).close()
+    return counts
+
+
+def read_together(spark: SparkSession, root: str, names: Sequence[str]) -> list[DataFrame]:
+    """Tables that were published together, all of the current version."""
+    version = current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no tables were published in {root}")
+    return [spark.read.parquet(f"{version}/{name}") for name in names]
+
+
 def slice_key(keys: Sequence[str]):
     """A hash of a row's slice keys, nulls included."""
     return F.md5(F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys]))
@@ -80,28 +106,29 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([], _MANIFEST) if manifest is None else manifest
 
 
-def publish_slices(df: DataFrame, root: str, keys: Sequence[str], slices: DataFrame) -> None:
-    """Replace the slices listed in `slices` by the rows of `df`, all at once.
+def publish_slices(frames: Mapping[str, DataFrame], root: str, keys: Sequence[str], slices: DataFrame) -> None:
+    """Replace the slices listed in `slices` by the rows of `frames`, in all of these tables at once.
 
     `slices` has the key columns and may have `source`, a note on what a slice was made
-    of. A listed slice without rows becomes empty; others keep their version. One job
-    writes all rows, another the manifest that names each slice's version; readers follow
-    the newest complete manifest, so a write that stops midway changes nothing.
+    of. A listed slice without rows becomes empty; others keep their version. One job for
+    each table writes all rows, another the manifest that names each slice's version;
+    readers follow the newest complete manifest, so a write that stops midway changes nothing.
     """
-    spark = df.sparkSession
+    spark = slices.sparkSession
     version = new_version()
-    df.withColumn(_SLICE, slice_key(keys)).write.parquet(f"{root}/rows/version={version}")
+    for name, df in frames.items():
+        df.withColumn(_SLICE, slice_key(keys)).write.parquet(f"{root}/{name}/version={version}")
     source = F.col("source") if "source" in slices.columns else F.lit(None)
     new = slices.select(slice_key(keys).alias(_SLICE), source.cast("string").alias("source")).distinct()
     kept = read_manifest(spark, root).join(new, _SLICE, "left_anti").select(_SLICE, "source", "version")
     publish_table(kept.unionByName(new.withColumn("version", F.lit(version))).coalesce(1), f"{root}/manifest")
 
 
-def read_slices(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Every slice of a sliced table at its current version."""
+def read_slices(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """Every slice of the sliced table `name` at its current version."""
     manifest = read_table(spark, f"{root}/manifest")
     if manifest is None:
         return spark.createDataFrame([], schema)
     stored = StructType([*schema.fields, StructField(_SLICE, StringType()), StructField("version", StringType())])
-    rows = spark.read.schema(stored).parquet(f"{root}/rows")
+    rows = spark.read.schema(stored).parquet(f"{root}/{name}")
     return rows.join(manifest, [_SLICE, "version"], "left_semi").select(*schema.names)
