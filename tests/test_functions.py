@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -38,6 +39,27 @@ def test_dates_strict_and_lenient(spark):
     assert got[" 05/03/25"] == (None, None)
 
 
+def test_dates_equal_their_parts(spark):
+    days, months = ["0", "1", "01", "29", "31", "32", "001"], ["0", "2", "02", "12", "13"]
+    years = ["00", "68", "69", "70", "99", "0000", "0001", "1900", "2024", "9999", "024", "12024", "-1", "+025", "", "٢٥"]
+    texts = [f"{d}/{m}/{y}" for d in days for m in months for y in years] + ["1/2", "1/2/3/04", "1//24", "/", "", "1/2/24 "]
+
+    def date(text: str, pivot: int) -> dt.date | None:
+        found = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})", text)
+        if not found:
+            return None
+        day, month, year = map(int, found.groups())
+        year += 0 if len(found[3]) == 4 else 1900 if year >= pivot else 2000
+        try:
+            return dt.date(year, month, day)
+        except ValueError:
+            return None
+
+    table = spark.createDataFrame([(t,) for t in texts], "t string")
+    for parse, pivot in ((parse_date_strict, 70), (parse_date_lenient, 69)):
+        assert [r[0] for r in table.select(parse("t")).collect()] == [date(t, pivot) for t in texts]
+
+
 def test_seasons_and_labels(spark):
     rows = [(dt.date(2025, 7, 31),), (dt.date(2025, 8, 1),), (dt.date(1999, 8, 1),), (dt.date(2000, 1, 15),),
             (dt.date(2024, 12, 31),), (None,)]

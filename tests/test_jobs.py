@@ -162,6 +162,19 @@ def test_snapshots_have_their_own_headers(spark, data_root):
         assert header == set(feeds.ingest_feeds(spark, tables, run_id).columns) - {"run_id", "file_id", "line_no"}
 
 
+def test_run_without_files_keeps_its_snapshot_and_reports_none(spark, data_root):
+    tables, wh = _tables(spark, data_root), _fresh()
+    feeds.write_snapshot(spark, tables, warehouse=wh)
+    snapshot = f"{feeds._store(spark, tables, wh)}/snapshots/run_id=20270109"
+    before = current_version(spark, snapshot)
+    files = read_input(spark, os.path.join(data_root, "sf0.001"), "feed_files")
+    lost = F.when(F.col("run_id") == 20270109, "timeout").otherwise(F.col("status"))
+    files.withColumn("status", lost).write.mode("overwrite").parquet(f"{tables}/feed_files.parquet")
+    written = dict(feeds.write_snapshot(spark, tables, warehouse=wh).collect())
+    assert written[20270109] == 0 and written[20270107] > 0
+    assert current_version(spark, snapshot) == before
+
+
 def test_registered_stream_reads_many_files_and_resumes(spark, data_root):
     raw = read_input(spark, os.path.join(data_root, "sf0.001"), "match_rows")
     tables, work = _tables(spark, data_root, raw.where("season < '2000'")), _fresh()

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# day/month/year with one- or two-digit day and month, two- or four-digit year
-_DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
+# day/month/year with one- or two-digit day and month, two- or four-digit year but 0000
+_DAY_FIRST = r"^\d{1,2}/\d{1,2}/(\d{2}|(?!0000)\d{4})$"
 
 # two-digit years at or above the pivot belong to the 1900s
 STRICT_PIVOT = 70
@@ -25,17 +25,11 @@ def _col(c) -> Column:
 
 
 def _day_first(text: Column, pivot: int) -> Column:
-    day = F.regexp_extract(text, _DAY_FIRST, 1)
-    month = F.regexp_extract(text, _DAY_FIRST, 2)
-    year = F.regexp_extract(text, _DAY_FIRST, 3)
-    short = year.cast("int")
-    full = (
-        F.when(F.length(year) == 4, year)
-        .when(short >= pivot, F.concat(F.lit("19"), year))
-        .otherwise(F.concat(F.lit("20"), year))
-    )
-    iso = F.concat_ws("-", full, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(_DAY_FIRST), F.try_to_date(iso, "yyyy-MM-dd"))
+    year = F.substring_index(text, "/", -1)
+    century = F.when(year >= f"{pivot}", "19").otherwise("20")
+    full = F.concat(F.substring_index(text, "/", 2), F.lit("/"), century, year)
+    whole = F.when(F.length(year) == 2, full).otherwise(text)
+    return F.when(text.rlike(_DAY_FIRST), F.try_to_date(whole, "d/M/yyyy"))
 
 
 def parse_date_strict(text) -> Column:

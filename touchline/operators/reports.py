@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions import month_label, week_label
 from touchline.operators.ranking import Order, number_rows
 from touchline.operators.staging import team_sides
 
 HIDDEN_LEAGUE = "Championship"
 CURRENT_SEASON = "2627"
+LABELS = {"week": week_label, "month": month_label}
 
 
 def filter_leagues(df: DataFrame, leagues: Sequence[str] = ()) -> DataFrame:
@@ -117,36 +119,27 @@ def mart_kpis(
     )
 
 
-def goals_trend(feat: DataFrame, grain: str = "week", leagues: Sequence[str] = ()) -> DataFrame:
-    """Mean, sum and count of non-null match totals per week or month label (NaT included)."""
-    if grain not in ("week", "month"):
-        raise ValueError("grain must be 'week' or 'month'")
-    return (
-        filter_leagues(feat, leagues)
-        .groupBy(grain)
-        .agg(
-            F.avg("total_goals").alias("avg_goals"),
-            F.coalesce(F.sum("total_goals"), F.lit(0)).cast("long").alias("total_goals"),
-            F.count("total_goals").alias("matches"),
-        )
+def _trend(days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Mean, sum and count of match totals; the mean of no match is null, the sum 0."""
+    goals, matches = F.coalesce(F.sum("goals"), F.lit(0)).cast("long"), F.sum("matches")
+    return days.groupBy(*by).agg(
+        F.when(matches > 0, goals / matches).alias("avg_goals"), goals.alias("total_goals"), matches.alias("matches")
     )
 
 
-def goal_trend_by_league(feat: DataFrame) -> DataFrame:
-    """Weekly and monthly goal trend of every league in one pass over the features."""
+def goals_trend(days: DataFrame, grain: str = "week", leagues: Sequence[str] = ()) -> DataFrame:
+    """Goals per match by week or month label (NaT included), from goals by day."""
+    if grain not in LABELS:
+        raise ValueError("grain must be 'week' or 'month'")
+    return _trend(filter_leagues(days, leagues).withColumn(grain, LABELS[grain]("match_date")), [grain])
+
+
+def goal_trend_by_league(days: DataFrame) -> DataFrame:
+    """Weekly and monthly goal trend of every league, from goals by day."""
     periods = F.array(
-        F.struct(F.lit("week").alias("grain"), F.col("week").alias("period")),
-        F.struct(F.lit("month").alias("grain"), F.col("month").alias("period")),
-    )
-    return (
-        feat.select("league", "total_goals", F.inline(periods))
-        .groupBy("league", "grain", "period")
-        .agg(
-            F.avg("total_goals").alias("avg_goals"),
-            F.coalesce(F.sum("total_goals"), F.lit(0)).cast("long").alias("total_goals"),
-            F.count("total_goals").alias("matches"),
-        )
+        *[F.struct(F.lit(grain).alias("grain"), label("match_date").alias("period")) for grain, label in LABELS.items()]
     )
+    return _trend(days.select("league", "goals", "matches", F.inline(periods)), ["league", "grain", "period"])
 
 
 def home_away_averages(feat: DataFrame, leagues: Sequence[str] = ()) -> DataFrame:

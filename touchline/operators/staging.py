@@ -96,23 +96,30 @@ def stage_matches(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 def match_features(raw: DataFrame) -> DataFrame:
     """Raw rows with a leniently parsed date, week and month labels and total goals."""
-    lenient = parse_date_lenient("date")
-    home = to_goals("fthg")
-    away = to_goals("ftag")
-    return raw.select(
+    typed = raw.select(
         _text(raw, "league").alias("league"),
         _text(raw, "league_code").alias("league_code"),
         _text(raw, "season").alias("season"),
         F.col("hometeam").alias("home_team"),
         F.col("awayteam").alias("away_team"),
-        home.alias("home_goals"),
-        away.alias("away_goals"),
+        to_goals("fthg").alias("home_goals"),
+        to_goals("ftag").alias("away_goals"),
         F.col("ftr").alias("result"),
-        lenient.alias("match_date"),
-        month_label(lenient).alias("month"),
-        week_label(lenient).alias("week"),
-        (home + away).alias("total_goals"),
+        parse_date_lenient("date").alias("match_date"),
     )
+    # a step of its own, so that dates are not parsed again for every label
+    labels = {"month": month_label("match_date"), "week": week_label("match_date")}
+    return typed.withColumns(labels | {"total_goals": F.col("home_goals") + F.col("away_goals")})
+
+
+def goals_by_day(raw: DataFrame) -> DataFrame:
+    """(league, match_date, goals, matches): goals of each league's matches with a full score, by the day's text.
+
+    Texts are parsed once per league, not once per match; a day that is written in several ways has several rows.
+    """
+    goals = to_goals("fthg") + to_goals("ftag")
+    days = raw.groupBy("league", "date").agg(F.sum(goals).alias("goals"), F.count(goals).alias("matches"))
+    return days.select("league", parse_date_lenient("date").alias("match_date"), "goals", "matches")
 
 
 def team_sides(

@@ -46,17 +46,17 @@ def mart_kpis(
 
 def weekly_goal_trend(spark: SparkSession, tables_dir: str, leagues: Sequence[str] = ()) -> DataFrame:
     """Goals per match by calendar week."""
-    return reports.goals_trend(MatchData.load(spark, tables_dir).features, "week", leagues)
+    return reports.goals_trend(MatchData.load(spark, tables_dir).goals_by_day, "week", leagues)
 
 
 def monthly_goal_trend(spark: SparkSession, tables_dir: str, leagues: Sequence[str] = ()) -> DataFrame:
     """Goals per match by calendar month."""
-    return reports.goals_trend(MatchData.load(spark, tables_dir).features, "month", leagues)
+    return reports.goals_trend(MatchData.load(spark, tables_dir).goals_by_day, "month", leagues)
 
 
 def goal_trend_by_league(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly and monthly goal trend of every league over the whole history."""
-    return reports.goal_trend_by_league(MatchData.load(spark, tables_dir).features)
+    return reports.goal_trend_by_league(MatchData.load(spark, tables_dir).goals_by_day)
 
 
 def home_away_averages(spark: SparkSession, tables_dir: str, leagues: Sequence[str] = ()) -> DataFrame:

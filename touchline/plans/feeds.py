@@ -85,20 +85,26 @@ def _store(spark: SparkSession, tables_dir: str, warehouse: str | None) -> str:
 def write_snapshot(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write every run's combined feed rows as one CSV data set under a header of its own columns.
 
-    A run's earlier snapshot is replaced only once the new one is complete; a run with no
-    received file writes nothing and keeps it. Rows are counted by reading back what was
-    written. There is one run a day, and each is a job of its own.
+    Lines are read and parsed once for all runs; each run then writes its own share. A run's
+    earlier snapshot is replaced only once the new one is complete; a run with no received
+    file writes nothing, keeps it and reports 0. Rows are counted by reading back what was written.
     """
     ff, fl, lg = _feeds(spark, tables_dir)
     root = _store(spark, tables_dir, warehouse) + "/snapshots"
+    parsed = feeds.parse_feeds(ff, fl, lg)
+    rows = session.stored(feeds.ingest_rows(parsed), "feed-rows", "run_id")
+    columns = feeds.run_columns(parsed)
     received = ff.groupBy("run_id").agg(F.bool_or(F.col("status") == "ok").alias("received")).collect()
+    as_csv = {"fmt": "csv", "header": True, "escape": '"'}
     written = []
     for run_id, any_received in received:
+        count = 0
         if any_received:
-            rows = feeds.ingest_rows(feeds.parse_feeds(ff, fl, lg, run_id)).drop("run_id", "file_id", "line_no")
-            tables.publish_table(rows, f"{root}/run_id={run_id}", fmt="csv", header=True, escape='"')
-        back = tables.read_table(spark, f"{root}/run_id={run_id}", fmt="csv", header=True, escape='"')
-        written.append((run_id, 0 if back is None else back.count()))
+            own = [F.col(f"`{c}`") for c in [*columns.get(run_id, []), *feeds.TAG_COLUMNS]]
+            snapshot = f"{root}/run_id={run_id}"
+            tables.publish_table(rows.where(F.col("run_id") == run_id).select(*own), snapshot, **as_csv)
+            count = tables.read_table(spark, snapshot, **as_csv).count()
+        written.append((run_id, count))
     return spark.createDataFrame(written, "run_id long, rows_written long")
 
 

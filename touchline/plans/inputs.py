@@ -44,6 +44,10 @@ class MatchData:
     def features(self) -> DataFrame:
         return staging.match_features(self.raw)
 
+    @cached_property
+    def goals_by_day(self) -> DataFrame:
+        return staging.goals_by_day(self.raw)
+
     @cached_property
     def team_totals(self) -> DataFrame:
         """The standings without ranks, for reports that show none."""

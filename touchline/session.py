@@ -6,7 +6,9 @@ Everything a job writes goes under the shared folder that the cluster names in
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_KEY = "spark.touchline.warehouse"
 
@@ -35,6 +37,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
+def stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
+    """`df` written once to a new shared folder, by the columns `parts`, and read back; the folder goes with the application."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*parts).parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def warehouse(spark: SparkSession) -> str:
     """Root of published tables: spark.touchline.warehouse, else <checkpoint dir>/warehouse."""
     configured = spark.conf.get(WAREHOUSE_KEY, None)

@@ -135,14 +135,30 @@ def field(name: str) -> Column:
 
 def ingest_rows(parsed: ParsedFeeds) -> DataFrame:
     """One row per data line: run, file, line, every feed column by name, then the tags."""
-    return parsed.lines.select(
-        "run_id",
-        "file_id",
-        "line_no",
-        *[field(c).alias(c) for c in parsed.columns],
-        *TAG_COLUMNS,
+    # where each column stands is worked out once per file, not once per line
+    places = parsed.headers.select(
+        F.col("file_id").alias("_file"),
+        *[F.array_position("header", F.lit(c)).cast("int").alias(f"_place_{n}") for n, c in enumerate(parsed.columns)],
     )
 
+    def value(n: int) -> Column:
+        found = F.get("fields", F.col(f"_place_{n}") - 1)
+        return F.when(found != "", found)
+
+    lines = parsed.lines.join(places, F.col("file_id") == F.col("_file"))
+    columns = [value(n).alias(c) for n, c in enumerate(parsed.columns)]
+    return lines.select("run_id", "file_id", "line_no", *columns, *TAG_COLUMNS)
+
+
+def run_columns(parsed: ParsedFeeds) -> dict[int, list[str]]:
+    """The feed columns that each run's own files have, in order; only distinct names reach the driver."""
+    found = parsed.headers.select("run_id", F.explode("header").alias("name")).distinct().collect()
+    order = {name: n for n, name in enumerate(parsed.columns)}
+    runs: dict[int, list[str]] = {}
+    for run_id, name in sorted(found, key=lambda r: order[r["name"]]):
+        runs.setdefault(run_id, []).append(name)
+    return runs
+
 
 def ingest_feeds(
     feed_files: DataFrame, feed_lines: DataFrame, leagues: DataFrame, run_id: int | None = None
