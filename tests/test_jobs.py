@@ -129,6 +129,23 @@ def test_upsert_completes_a_run_that_stopped_at_a_mart(spark, data_root, monkeyp
         assert stored and stored == rebuilt, name
 
 
+def test_second_run_digests_replaced_slices_alone(spark, data_root, monkeypatch):
+    tables, wh = _tables(spark, data_root), _fresh()
+    digest, read = refresh.fingerprint, []
+
+    def noted(rows):
+        read.append(rows.count())
+        return digest(rows)
+
+    monkeypatch.setattr(refresh, "fingerprint", noted)
+    refresh.upsert_mart_slices(spark, tables, 20270107, warehouse=wh)
+    refresh.upsert_mart_slices(spark, tables, 20270109, warehouse=wh)
+    merged = refresh.merge_run_into_history(spark, tables, 20270109, warehouse=wh)
+    assert 0 < read[1] <= merged.where("season = '2627'").count() < read[0]
+    for name, stored, rebuilt in _stored_marts(spark, tables, wh):
+        assert stored and stored == rebuilt, name
+
+
 def test_merge_follows_match_rows_and_empties_slices(spark, data_root):
     raw = read_input(spark, os.path.join(data_root, "sf0.001"), "match_rows")
     lines = read_input(spark, os.path.join(data_root, "sf0.001"), "feed_lines")

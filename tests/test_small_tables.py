@@ -110,6 +110,11 @@ def test_every_declared_test_can_fail(spark):
     assert {(r["failures"], r["passed"]) for r in report} == {(1, False)}
 
 
+def test_profile_lists_the_columns_of_an_empty_table(spark):
+    profile = quality.raw_column_profile(spark.createDataFrame([], "b string, `a.x` string")).collect()
+    assert sorted(map(tuple, profile)) == [(1, "b", 0, 0, 0, 0, None), (2, "a.x", 0, 0, 0, 0, None)]
+
+
 def test_mart_report_passes_on_sound_rows(spark, tables):
     assert {r["failures"] for r in audits.mart_quality_report(spark, tables).collect()} == {0}
 

@@ -163,29 +163,23 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
     values collapse map-side before anything is shuffled.
     """
     cols = raw.columns
-    ordinals = {c: i + 1 for i, c in enumerate(cols)}
-    long = raw.select([F.col(f"`{c}`").cast("string").alias(c) for c in cols]).unpivot(
-        [], cols, "column_name", "value"
+    quoted = [f"`{c}`" for c in cols]
+    long = raw.select([F.col(q).cast("string").alias(c) for q, c in zip(quoted, cols)]).unpivot(
+        [], quoted, "column_name", "value"
     )
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("value").rlike(r"(?U)^\s*$")
     profile = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-        F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).alias("blanks"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(blank, F.col("n"))).alias("blanks"),
         F.count("value").alias("distinct_values"),
         F.max(F.length("value")).alias("max_length"),
     )
-    order = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(ordinals[c]))])
-    return profile.select(
-        order[F.col("column_name")].cast("int").alias("ordinal"),
-        "column_name",
-        F.col("rows").cast("long").alias("rows"),
-        F.col("nulls").cast("long").alias("nulls"),
-        F.col("blanks").cast("long").alias("blanks"),
-        "distinct_values",
-        F.col("max_length").cast("int").alias("max_length"),
-    )
+    # columns of an empty table are listed, too
+    listed = raw.sparkSession.createDataFrame(list(enumerate(cols, 1)), "ordinal int, column_name string")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")]
+    return listed.join(profile, "column_name", "left").select("ordinal", "column_name", *counts, "max_length")
 
 
 def team_name_variants(raw: DataFrame) -> DataFrame:

@@ -155,23 +155,37 @@ def upsert_mart_slices(
     """Merge a run, then rebuild only the (season, league) mart slices whose raw rows changed.
 
     The marts' manifest notes a digest of the raw rows that every slice was built from, and
-    slices whose rows now differ are rebuilt. One manifest names the version of a slice in
-    all three marts, so they change together or not at all. Returns the stored standings.
+    slices whose rows now differ are rebuilt. While the files of match_rows are the same as
+    last time, only the slices that runs have replaced are read to find these. One manifest
+    names the version of a slice in all three marts, so they change together or not at all.
+    Returns the stored standings.
     """
     root = feed_jobs._store(spark, tables_dir, warehouse)
     merged = merge_run(spark, tables_dir, run_id, root)
-    # empty slices that were not always empty count as changed, too
+    store, history = f"{root}/sliced", f"{root}/history"
+    files = tables.files_digest(read_input(spark, tables_dir, "match_rows"))
+    last = tables.read_table(spark, f"{store}/files")
+
     leagues = read_input(spark, tables_dir, "leagues").select("league_code", F.col("league_name").alias("league"))
-    runs = read_input(spark, tables_dir, "feed_files").select(*RAW_SLICE).distinct().join(leagues, "league_code")
-    current = fingerprint(merged)
-    empty = runs.select(*SLICE).distinct().join(current, SLICE, "left_anti").withColumn("source", F.lit("empty"))
-    store = f"{root}/sliced"
+    listed = read_input(spark, tables_dir, "feed_files").select(*RAW_SLICE).distinct().join(leagues, "league_code")
+    if last is not None and last.first()["files"] == files:
+        replaced = tables.read_manifest(spark, history).select("_slice")
+        listed = listed.withColumn("_slice", tables.slice_key(RAW_SLICE)).join(replaced, "_slice", "left_semi")
+        current = fingerprint(tables.read_slices(spark, history, "rows", merged.schema))
+    else:
+        current = fingerprint(merged)
+    # empty slices that were not always empty count as changed, too
+    empty = listed.select(*SLICE).distinct().join(current, SLICE, "left_anti").withColumn("source", F.lit("empty"))
     built = tables.read_manifest(spark, store).select("_slice", "source")
     current = current.unionByName(empty).withColumn("_slice", tables.slice_key(SLICE))
     # changed slices and their rows are fixed once, since every mart reads them
     ensure_checkpoint_dir(spark)
     stale = current.join(built, ["_slice", "source"], "left_anti").drop("_slice").checkpoint()
-    changed = merged.join(stale, SLICE, "left_semi").checkpoint()
+    # the few seasons they belong to are a filter that reaches the scan
+    seasons = [r["season"] for r in stale.select("season").distinct().collect()]
+    changed = merged.where(F.col("season").isin(seasons)).join(stale, SLICE, "left_semi").checkpoint()
     built = {name: _build_mart(name, changed, as_of) for name in MART_TABLES}
     tables.publish_slices(built, store, SLICE, stale)
+    # noted last: a run that stops before this looks at all rows again
+    tables.publish_table(spark.createDataFrame([(files,)], "files string"), f"{store}/files")
     return tables.read_slices(spark, store, MART_TABLES[0], built[MART_TABLES[0]].schema)

@@ -95,6 +95,12 @@ def read_together(spark: SparkSession, root: str, names: Sequence[str]) -> list[
     return [spark.read.parquet(f"{version}/{name}") for name in names]
 
 
+def files_digest(df: DataFrame) -> str:
+    """A digest of the names, sizes and times of the files behind a table, found without reading its columns."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
 def slice_key(keys: Sequence[str]):
     """A hash of a row's slice keys, nulls included."""
     return F.md5(F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys]))
