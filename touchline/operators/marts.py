@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions import rounded_ratio
+from touchline.functions import rounded_ratio, season_start
 from touchline.operators.ranking import Order, number_rows
 
 DEFAULT_AS_OF = datetime(2027, 1, 10, 6, 0, 0, tzinfo=timezone.utc)
@@ -195,3 +195,26 @@ def top_scorers(
             "calculated_at": calculated_at(as_of),
         }
     ).select(*by, *[c for c in SCORER_COLUMNS if c not in ("season", "league")])
+
+
+def ordered_mart(mart: DataFrame, rank: str) -> DataFrame:
+    """A mart in reading order: by league, then season from the oldest, then place."""
+    return mart.orderBy("league", season_start("season"), "season", rank)
+
+
+def mart_positions(mart: DataFrame, rank: str) -> DataFrame:
+    """(position, season, league, team, rank): where each row stands in the ordered mart, from 1.
+
+    Places have no gaps within a league season, so the number of rows of earlier ones is
+    all that must be added; only counts are put in order.
+    """
+    sizes = mart.groupBy("league", "season").agg(F.count(F.lit(1)).alias("rows"))
+    leagues = sizes.groupBy("league").agg(F.sum("rows").alias("_league_rows"))
+    before = F.coalesce(F.sum("_league_rows").over(Window.orderBy("league").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    order = Window.partitionBy("league").orderBy(season_start("season"), "season").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("rows").over(order), F.lit(0))
+    offsets = sizes.join(leagues.select("league", before.alias("_before")), "league")
+    offsets = offsets.select("league", "season", (F.col("_before") + earlier).alias("_before"))
+    return mart.join(offsets, ["league", "season"]).select(
+        (F.col("_before") + F.col(rank)).alias("position"), "season", "league", "team", F.col(rank).alias("rank")
+    )

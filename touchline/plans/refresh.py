@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,38 @@ def league_pages(
     return reports.league_pages(stored.standings, stored.form, stored.scorers)
 
 
+# the column that orders each mart
+RANKS = dict(zip(MART_TABLES, ("rank", "form_rank", "league_rank")))
+_CSV = {
+    "fmt": "csv", "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False
+}
+
+
+def export_marts(
+    spark: SparkSession,
+    tables_dir: str,
+    store: str | None = None,
+    as_of: datetime | None = marts.DEFAULT_AS_OF,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Write each mart as CSV files in the dashboard's order, and return every row's place in them.
+
+    `store` is a folder of marts that were published earlier; without it they are published
+    first. Files of a mart, taken by name, hold its rows by league, season and rank. An
+    earlier export stays in place until the new one of that mart is complete.
+    """
+    root = feed_jobs._store(spark, tables_dir, warehouse)
+    if store is None:
+        store = root
+        publish_marts(spark, read_input(spark, tables_dir, "match_rows"), store, as_of)
+    stored, places = StoredMarts(spark, store), []
+    for (name, rank), mart in zip(RANKS.items(), (stored.standings, stored.form, stored.scorers)):
+        tables.publish_table(marts.ordered_mart(mart, rank), f"{root}/exports/{name}", **_CSV)
+        exported = tables.read_table(spark, f"{root}/exports/{name}", schema=mart.schema, **_CSV)
+        places.append(marts.mart_positions(exported, rank).select(F.lit(name).alias("mart"), "*"))
+    return reduce(DataFrame.unionByName, places)
+
+
 def clean_match_history(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """One row per trustworthy match; the other rows go to the table `quarantined_matches` with their reasons."""
     staged = staging.stage_matches(read_input(spark, tables_dir, "match_rows"))
