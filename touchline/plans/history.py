@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import approx, cleaning, forecast, history, odds, reports
+from touchline.operators import approx, cleaning, forecast, history, odds, records, reports
 from touchline.plans.inputs import MatchData
 from touchline.session import ensure_checkpoint_dir
 
@@ -90,3 +90,8 @@ def season_forecast(
     ensure_checkpoint_dir(spark)
     matches, _ = cleaning.clean_matches(MatchData.load(spark, tables_dir).staged)
     return forecast.season_forecast(matches, season, cutoff)
+
+
+def record_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each league's biggest wins, most goals in a match and longest runs, with their holders."""
+    return records.record_book(cleaning.clean_matches(MatchData.load(spark, tables_dir).staged)[0])
