@@ -106,8 +106,8 @@ def fit_strength(past: DataFrame) -> Strength:
     return Strength(weights.tolist(), float((max(error, 0.0) + GUESS_WEIGHT * SPREAD) / (n + GUESS_WEIGHT)))
 
 
-def fixture_groups(matches: DataFrame) -> DataFrame:
-    """(league, team, group_size): how many teams are linked to each by matches, itself included.
+def linked_teams(matches: DataFrame) -> DataFrame:
+    """(league, team, group): teams that matches link, directly or through others, have the same group.
 
     A team takes the least name among its opponents' groups until none changes; names of
     groups are followed to their own group each time, so long chains need few rounds.
@@ -125,8 +125,14 @@ def fixture_groups(matches: DataFrame) -> DataFrame:
         moved = nearer.join(follow, ["league", "group"]).select("league", "team", F.col("next").alias("group"), "was").checkpoint()
         groups = moved.drop("was")
         if moved.where(F.col("group") != F.col("was")).isEmpty():
-            sizes = groups.groupBy("league", "group").agg(F.count("*").alias("group_size"))
-            return groups.join(sizes, ["league", "group"]).select("league", "team", "group_size")
+            return groups
+
+
+def fixture_groups(matches: DataFrame) -> DataFrame:
+    """(league, team, group_size): how many teams are linked to each by matches, itself included."""
+    groups = linked_teams(matches)
+    sizes = groups.groupBy("league", "group").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, ["league", "group"]).select("league", "team", "group_size")
 
 
 def expected_points(teams: DataFrame, strength: Strength) -> DataFrame:

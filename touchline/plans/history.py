@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import approx, cleaning, forecast, history, odds, records, reports
+from touchline.operators import approx, cleaning, forecast, history, odds, ratings, records, reports
 from touchline.plans.inputs import MatchData
 from touchline.session import ensure_checkpoint_dir
 
@@ -95,3 +95,9 @@ def season_forecast(
 def record_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each league's biggest wins, most goals in a match and longest runs, with their holders."""
     return records.record_book(cleaning.clean_matches(MatchData.load(spark, tables_dir).staged)[0])
+
+
+def team_ratings(spark: SparkSession, tables_dir: str, k: float = 20.0) -> DataFrame:
+    """Elo rating of every team after each match day over its whole history; `k` is what a match can change."""
+    ensure_checkpoint_dir(spark)
+    return ratings.team_ratings(cleaning.clean_matches(MatchData.load(spark, tables_dir).staged)[0], k)
