@@ -158,6 +158,7 @@ def merge_run(spark: SparkSession, tables_dir: str, run_id: int, root: str) -> D
     complete = slices.where(F.col("complete")).select(*RAW_SLICE)
     new_rows = feed_jobs.align(incoming.join(complete, RAW_SLICE, "left_semi"), base.columns, keep_extra=False)
     tables.publish_slices({"rows": new_rows}, store, RAW_SLICE, complete)
+    tables.compact_slices(spark, store, {"rows": base.schema})
     replaced = tables.read_manifest(spark, store).select("_slice")
     kept = base.withColumn("_slice", tables.slice_key(RAW_SLICE)).join(replaced, "_slice", "left_anti")
     return kept.select(*base.columns).unionByName(tables.read_slices(spark, store, "rows", base.schema))
@@ -219,6 +220,7 @@ def upsert_mart_slices(
     changed = merged.where(F.col("season").isin(seasons)).join(stale, SLICE, "left_semi").checkpoint()
     built = {name: _build_mart(name, changed, as_of) for name in MART_TABLES}
     tables.publish_slices(built, store, SLICE, stale)
+    tables.compact_slices(spark, store, {name: mart.schema for name, mart in built.items()})
     # noted last: a run that stops before this looks at all rows again
     tables.publish_table(spark.createDataFrame([(files,)], "files string"), f"{store}/files")
     return tables.read_slices(spark, store, MART_TABLES[0], built[MART_TABLES[0]].schema)

@@ -130,11 +130,34 @@ def publish_slices(frames: Mapping[str, DataFrame], root: str, keys: Sequence[st
     publish_table(kept.unionByName(new.withColumn("version", F.lit(version))).coalesce(1), f"{root}/manifest")
 
 
-def read_slices(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """Every slice of the sliced table `name` at its current version."""
+def _live_rows(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame | None:
+    """Rows of a sliced table with their slice, from the folders of versions that some slice still has."""
     manifest = read_table(spark, f"{root}/manifest")
     if manifest is None:
-        return spark.createDataFrame([], schema)
+        return None
+    live = [r["version"] for r in manifest.select("version").distinct().collect()]
     stored = StructType([*schema.fields, StructField(_SLICE, StringType()), StructField("version", StringType())])
-    rows = spark.read.schema(stored).parquet(f"{root}/{name}")
-    return rows.join(manifest, [_SLICE, "version"], "left_semi").select(*schema.names)
+    reader = spark.read.schema(stored).option("basePath", f"{root}/{name}")
+    rows = reader.parquet(*[f"{root}/{name}/version={version}" for version in live])
+    return rows.join(manifest, [_SLICE, "version"], "left_semi").drop("version")
+
+
+def read_slices(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """Every slice of the sliced table `name` at its current version."""
+    rows = _live_rows(spark, root, name, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.names)
+
+
+def compact_slices(spark: SparkSession, root: str, schemas: Mapping[str, StructType], most: int = 20) -> None:
+    """Once slices are spread over more than `most` versions, write them all anew as one.
+
+    Readers follow the manifest, so they see the same rows before, during and after. Old
+    versions stay on disk for those who still read them.
+    """
+    manifest = read_manifest(spark, root)
+    if manifest.select("version").distinct().count() <= most:
+        return
+    version = new_version()
+    for name, schema in schemas.items():
+        _live_rows(spark, root, name, schema).write.parquet(f"{root}/{name}/version={version}")
+    publish_table(manifest.withColumn("version", F.lit(version)).coalesce(1), f"{root}/manifest")
