@@ -46,13 +46,15 @@ def clean_matches(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Rows without a valid date, dated outside their season or with a result that does not fit
     the score are quarantined; so are all rows of a match that disagree on score or result.
+    Quarantined rows also have their teams as they were written, in `listed_home` and `listed_away`.
     """
     reasons = F.array(
         F.when(F.col("match_date").isNull(), "bad_date"),
         F.when(outside_season(), "wrong_season"),
         F.when(score_issue().isNotNull(), "score_conflict"),
     )
-    rows = unify_names(staged).withColumn("reasons", F.array_compact(reasons))
+    listed = staged.withColumns({"listed_home": F.col("home_team"), "listed_away": F.col("away_team")})
+    rows = unify_names(listed).withColumn("reasons", F.array_compact(reasons))
     sound = rows.where(F.size("reasons") == 0)
     outcome = F.struct("home_goals", "away_goals", "result")
     matches = sound.groupBy(*MATCH).agg(

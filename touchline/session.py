@@ -16,7 +16,8 @@ WAREHOUSE_KEY = "spark.touchline.warehouse"
 def shared_dir(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor reaches.
 
-    That is spark.checkpoint.dir; a session without one uses a folder of its warehouse.
+    That is spark.checkpoint.dir. A local session without one uses a folder of its warehouse;
+    on a cluster that could be a folder of one machine, so the setting is needed there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -27,6 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # SparkContext appends a per-application folder; its parent is the shared root
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor reaches")
     own = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(own)
     return own
