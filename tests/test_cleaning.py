@@ -19,4 +19,4 @@ def test_quarantined_rows_keep_their_spelling(spark):
     matches, quarantined = cleaning.clean_matches(staging.stage_matches(spark.createDataFrame(rows, RAW)))
     assert matches.count() == 2
     found = {(r.home_team, r.listed_home, r.listed_away, *r.reasons) for r in quarantined.collect()}
-    assert found == {("Rovers", "ROVERS ", "City", "score_conflict"), ("City", "City", "Rovers", "bad_date", "wrong_season")}
+    assert found == {("Rovers", "ROVERS ", "City", "score_conflict"), ("City", "City", "Rovers", "bad_date")}

@@ -50,7 +50,7 @@ def clean_matches(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     reasons = F.array(
         F.when(F.col("match_date").isNull(), "bad_date"),
-        F.when(outside_season(), "wrong_season"),
+        F.when(F.col("match_date").isNotNull() & outside_season(), "wrong_season"),
         F.when(score_issue().isNotNull(), "score_conflict"),
     )
     listed = staged.withColumns({"listed_home": F.col("home_team"), "listed_away": F.col("away_team")})
