@@ -26,7 +26,8 @@ PIECE = 10_000
 NOTHING = hashlib.sha256().hexdigest()
 
 _SUMS = "n_convs long, n_children long, n_leaves long, saved_tokens long"
-#: Rows of a task: nodes; of those that others may share, the `node` and, bit by bit, the `ids` that end there; and its `first` and `last` key.
+#: A task's rows: every sequence of turns, those that other tasks may share with the name of their `node`;
+#: for these also the `ids` that end there, in pieces; and the task's `first` and `last` key.
 _PARTS = f"""stretch long, node binary, parent binary, depth long, conv_id long, parent_conv_id long, {_SUMS},
     ends_sha256 string, piece long, ids string, first binary, last binary"""
 _COLUMNS = [c.split()[0] for c in _PARTS.split(",")]
