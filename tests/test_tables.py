@@ -22,7 +22,8 @@ def test_reads_open_live_versions_alone(spark):
         assert read() == want
 
     def versions():
-        return {f.split("/version=")[1].split("/")[0] for f in tables.read_slices(spark, root, "rows", schema).inputFiles() if "/version=" in f}
+        files = tables.read_slices(spark, root, "rows", schema).inputFiles()
+        return {f.split("/version=")[1].split("/")[0] for f in files if "/version=" in f}
 
     assert len(versions()) == 4  # of six, two have no slice left
     schemas = {"rows": schema, "twice": schema}

@@ -120,9 +120,11 @@ def linked_teams(matches: DataFrame) -> DataFrame:
     while True:
         named = groups.select("league", F.col("team").alias("other"), F.col("group").alias("met"))
         met = pairs.join(named, ["league", "other"]).groupBy("league", "team").agg(F.min("met").alias("met"))
-        nearer = groups.join(met, ["league", "team"]).select("league", "team", F.least("group", "met").alias("group"), F.col("group").alias("was"))
+        nearest = F.least("group", "met").alias("group")
+        nearer = groups.join(met, ["league", "team"]).select("league", "team", nearest, F.col("group").alias("was"))
         follow = nearer.select("league", F.col("team").alias("group"), F.col("group").alias("next"))
-        moved = nearer.join(follow, ["league", "group"]).select("league", "team", F.col("next").alias("group"), "was").checkpoint()
+        moved = nearer.join(follow, ["league", "group"])
+        moved = moved.select("league", "team", F.col("next").alias("group"), "was").checkpoint()
         groups = moved.drop("was")
         if moved.where(F.col("group") != F.col("was")).isEmpty():
             return groups
