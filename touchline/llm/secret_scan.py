@@ -4,6 +4,8 @@ Each text starts a worklist. A layer is scanned, then everything in it that deco
 (percent and Unicode escapes, base64, compressed bytes) joins the list as a new layer
 with a map of its characters to the text's, until nothing new turns up. A layer seen
 before at the same place is not read again, so data that decodes to itself ends.
+Escapes of escapes count as one layer. Decoded bytes are kept as Latin-1 characters, as
+credentials are ASCII.
 """
 
 from __future__ import annotations
@@ -28,12 +30,19 @@ _ASSIGN = re.compile(
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]++)+")
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
-_CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f]")
+_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|[\\%]u[0-9A-Fa-f]{4}")
+#: Characters that escapes consist of; what lies outside such a run takes no part in any escape in it.
+_ESCAPES = re.compile(r"[\\%][\\%u0-9A-Fa-f]{2,}")
+_DIGITS = frozenset("0123456789ABCDEFabcdef")
+#: How gzip and zlib data begin.
+_COMPRESSED = re.compile(r"\x1f\x8b\x08|x[\x01^\x9c\xda]")
+#: What a decoded text has if there is anything to find or to decode in it.
+_SIGNS = re.compile(
+    rf"(?ai:passw|secret|token|api)|AKIA|[0-9a-f]{{24}}|[A-Za-z0-9+/_-]{{16}}|{_ESCAPE.pattern}|{_COMPRESSED.pattern}"
+)
 
 
 class Layer(NamedTuple):
@@ -69,39 +78,92 @@ def scan_plain(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", *found.span()
 
 
-def _decode_escapes(layer: Layer, escapes: re.Pattern, size: int, codec: str, errors: str) -> Layer | None:
-    """The layer with runs of escapes replaced by what they stand for; None without escapes.
+def _resolve(run: str) -> tuple[list[str], list[int]]:
+    """A run's characters with all escapes resolved, and where each one starts.
 
-    `errors` names how units that are not valid text are kept.
+    A resolved character may complete another escape at once, so escapes of escapes take
+    one pass however deep they are.
     """
-    first, last = None, None
-    parts, starts, ends, done = [], [], [], 0
-    for run in escapes.finditer(layer.text):
-        decoded = bytes.fromhex(re.sub(r"%|\\u", "", run[0])).decode(codec, errors)
-        if first is None:
-            first, last = layer.bounds()
-        a, b = run.span()
-        # each character takes as many escapes as it has units
-        width = np.array([len(c.encode(codec, errors)) for c in decoded]) // (2 if codec == "utf-16-be" else 1)
-        to = a + size * np.cumsum(width)
-        parts += [layer.text[done:a], decoded]
-        starts += [first[done:a], first[to - size * width]]
-        ends += [last[done:a], last[to - 1]]
-        done = b
-    if first is None:
+    chars, starts = [], []
+    for at, char in enumerate(run):
+        chars.append(char)
+        starts.append(at)
+        while chars[-1] in _DIGITS:
+            if len(chars) > 2 and chars[-3] == "%" and chars[-2] in _DIGITS:
+                digits, width = 2, 3
+            elif len(chars) > 5 and chars[-5] == "u" and chars[-6] in "%\\" and _DIGITS.issuperset(chars[-4:]):
+                digits, width = 4, 6
+            else:
+                break
+            chars[-width:] = [chr(int("".join(chars[-digits:]), 16))]
+            del starts[1 - width :]
+    return chars, starts
+
+
+def _unescape(layer: Layer) -> Layer | None:
+    """The layer with percent and Unicode escapes resolved, escaped bytes as Latin-1; None without escapes."""
+    if not _ESCAPE.search(layer.text):
         return None
+    first, last = layer.bounds()
+    parts, starts, ends, done = [], [], [], 0
+    for run in _ESCAPES.finditer(layer.text):
+        if _ESCAPE.search(run[0]):
+            chars, at = _resolve(run[0])
+            at = run.start() + np.array([*at, len(run[0])])
+            parts += [layer.text[done : run.start()], *chars]
+            starts += [first[done : run.start()], first[at[:-1]]]
+            ends += [last[done : run.start()], last[at[1:] - 1]]
+            done = run.end()
     parts.append(layer.text[done:])
     return Layer("".join(parts), np.concatenate([*starts, first[done:]]), np.concatenate([*ends, last[done:]]))
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """Contents of gzip or zlib data, cut after MAX_UNPACKED + 1 bytes; None for other data."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 2 and (data[0] << 8 | data[1]) % 31 == 0):
-        return None
-    try:
-        return zlib.decompressobj(wbits=47).decompress(data, MAX_UNPACKED + 1)
-    except zlib.error:
-        return None
+def _unescape_all(layer: Layer) -> Iterator[Layer]:
+    """The layer without escapes, and if that shows compressed data also with + read as a space, as forms write it."""
+    plain = _unescape(layer)
+    if plain is not None:
+        yield plain
+        if "+" in layer.text and "\x1f\x8b\x08" in plain.text:
+            yield _unescape(layer._replace(text=layer.text.replace("+", " ")))
+
+
+def _inflate(data: memoryview) -> tuple[bytes, int, bool]:
+    """Contents of the compressed stream that data starts with, up to any damage, its length, and whether it is whole.
+
+    Reading ends soon after MAX_UNPACKED bytes.
+    """
+    stream, parts, size, done = zlib.decompressobj(wbits=47), [], 0, 0
+    while done < len(data) and not stream.eof and size <= MAX_UNPACKED:
+        chunk, before = data[done : done + 4096], stream.copy()
+        try:
+            parts.append(stream.decompress(chunk))
+        except zlib.error:
+            # a failed call gives nothing, so the bytes before the damage go one by one
+            for at in range(len(chunk)):
+                try:
+                    parts.append(before.decompress(chunk[at : at + 1]))
+                except zlib.error:
+                    break
+            return b"".join(parts), done + len(chunk), False
+        size += len(parts[-1])
+        done += len(chunk)
+    return b"".join(parts), done - len(stream.unused_data), stream.eof
+
+
+def _unpack(layer: Layer) -> Iterator[tuple[bytes, int, int]]:
+    """(contents, start, end) of compressed data in a decoded layer; members that follow each other are one."""
+    found = _COMPRESSED.search(layer.text) if layer.start is not None else None
+    data = memoryview(layer.text.encode("latin-1", "replace")) if found else None
+    while found:
+        contents, size, whole = _inflate(data[found.start() :])
+        end = found.start() + size
+        while whole and len(contents) <= MAX_UNPACKED and data[end : end + 3] == b"\x1f\x8b\x08":
+            more, size, whole = _inflate(data[end:])
+            contents, end = contents + more, end + size
+        if contents:
+            yield contents, *layer.source(found.start(), end)
+        # what only looked like compressed data may hide the start of real one
+        found = _COMPRESSED.search(layer.text, end if whole else found.start() + 1)
 
 
 def _base64_runs(text: str) -> Iterator[tuple[str, np.ndarray]]:
@@ -127,76 +189,55 @@ def _base64_runs(text: str) -> Iterator[tuple[str, np.ndarray]]:
             i = j
 
 
-def _readings(data: bytes) -> Iterator[tuple[str, int, int]]:
-    """Texts that bytes may stand for, each with its first byte and bytes a character; 0 for UTF-8.
+def _readings(data: bytes) -> Iterator[tuple[str, np.ndarray | slice]]:
+    """Texts worth reading that bytes may stand for, and which bytes their characters are.
+
+    Latin-1 keeps all ASCII, whatever the bytes are; without zero bytes it shows UTF-16 of either byte order too.
+    """
+    text = data.decode("latin-1")
+    if _SIGNS.search(text):
+        yield text, slice(None)
+    if "\0" in text and _SIGNS.search(short := text.replace("\0", "")):
+        yield short, np.flatnonzero(np.frombuffer(data, np.uint8))
+
+
+def _decode_base64(layer: Layer) -> Iterator[Layer]:
+    """Layers for what base64 runs hold, read from each of their first four characters on.
 
-    Bytes that are not clean UTF-8 are read as Latin-1, which keeps all ASCII in them, and
-    with zero bytes also as UTF-16 from the first and the second byte, which covers both byte orders.
+    A path or a word right before the data looks like base64 itself and shifts its groups of four.
     """
-    try:
-        text = data.decode()
-        if not _CONTROL.search(text):
-            yield text, 0, 0
-            return
-    except UnicodeDecodeError:
-        pass
-    yield data.decode("latin-1"), 0, 1
-    if 0 in data:
-        for first in (0, 1):
-            units = np.frombuffer(data[first:] + bytes((len(data) - first) % 2), "<u2")
-            yield units.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass"), first, 2
-
-
-def _decode_base64(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
-    """Layers for what each base64 run holds, unpacked if compressed; spans of runs too large to unpack."""
     first = last = None
-    for body, at in _base64_runs(layer.text):
-        # a single character after the last group of four holds no byte
-        body = body[: len(body) - (len(body) % 4 == 1)]
-        data = base64.b64decode(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4))
-        packed = False
-        while (inner := _unpack(data)) is not None and inner != data:
-            data, packed = inner, True
-            if len(data) > MAX_UNPACKED:
-                break
-        start, end = layer.source(int(at[0]), int(at[-1]) + 1)
-        if len(data) > MAX_UNPACKED:
-            yield start, end
-            continue
-        for text, skipped, width in _readings(data):
-            if not text:
-                continue
-            if packed:
-                yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
-                continue
-            if first is None:
-                first, last = layer.bounds()
-            to = np.cumsum([len(c.encode()) for c in text]) if not width else skipped + width * np.arange(1, len(text) + 1)
-            since = np.concatenate([[skipped], to[:-1]])
-            to = np.minimum(to, len(data))
-            yield Layer(text, first[at[since * 8 // 6]], last[at[(to * 8 - 1) // 6]])
+    for run, place in _base64_runs(layer.text):
+        run = run.replace("-", "+").replace("_", "/")
+        for skipped in range(4):
+            # a single character after the last group of four holds no byte
+            body = run[skipped : len(run) - ((len(run) - skipped) % 4 == 1)]
+            data = base64.b64decode(body + "=" * (-len(body) % 4))
+            for text, which in _readings(data):
+                if first is None:
+                    first, last = layer.bounds()
+                bits = 8 * np.arange(len(data))[which]
+                yield Layer(text, first[place[skipped + bits // 6]], last[place[skipped + (bits + 7) // 6]])
 
 
 def find_in_text(text: str) -> list[tuple[str, int, int]]:
     """All credentials of a text as (kind, start, end) in code points, by start, then kind, then end."""
     found = set()
-    work, seen = [Layer(text)], {(text, 0, len(text))}
+    work, seen = [Layer(text)], {(hash(text), 0, len(text))}
     while work:
         layer = work.pop()
         for kind, start, end in scan_plain(layer.text):
             found.add((kind, *layer.source(start, end)))
-        decoded = []
-        if "%" in layer.text:
-            decoded.append(_decode_escapes(layer, _PERCENT, 3, "utf-8", "surrogateescape"))
-        if "\\u" in layer.text:
-            decoded.append(_decode_escapes(layer, _UNICODE, 6, "utf-16-be", "surrogatepass"))
-        for one in _decode_base64(layer):
-            if isinstance(one, Layer):
-                decoded.append(one)
-            else:
-                found.add(("packed", *one))
+        decoded = [*_unescape_all(layer), *_decode_base64(layer)]
+        for data, start, end in _unpack(layer):
+            if len(data) > MAX_UNPACKED:
+                found.add(("packed", start, end))
+                continue
+            decoded += [
+                Layer(one, np.broadcast_to(start, len(one)), np.broadcast_to(end, len(one))) for one, _ in _readings(data)
+            ]
         for one in decoded:
-            if one is not None and (key := (one.text, *one.source(0, len(one.text)))) not in seen:
+            if one.text and (key := (hash(one.text), *one.source(0, len(one.text)))) not in seen:
                 seen.add(key)
                 work.append(one)
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
