@@ -163,7 +163,9 @@ def test_automaton_probabilities_sum_to_one(spark):
         assert 1 - unseen - 1e-9 <= seen <= 1 + 1e-9
 
 
-def test_blocks_do_not_change_likelihoods(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [256, 8, 3])
+def test_blocks_do_not_change_likelihoods(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(language_model, "FAN_OUT", fan_out)
     rng = random.Random(8)
     texts = [_prose(rng, rng.randint(1, 80)) for _ in range(200)] + [None, "", ""]
     docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], DOCUMENT)
@@ -175,6 +177,19 @@ def test_blocks_do_not_change_likelihoods(spark, monkeypatch):
         assert a[:5] == b[:5] and math.isclose(a.score, b.score, rel_tol=1e-9)
 
 
+def test_twice_the_blocks_ask_twice_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FAN_OUT", 4)
+    hashes = np.sort(np.random.default_rng(3).integers(0, 2**64, 300, np.uint64))
+    for askers in (16, 32):
+        sent = [language_model._send(i, 0, hashes, np.full(300, i), [4]) for i in range(askers)]
+        assert sum(map(len, sent)) == 4 * askers
+        asked = spark.createDataFrame(pa.concat_tables(sent).to_pandas(), language_model.ASKED)
+        answers = language_model.count_everywhere(asked, askers, [4]).collect()
+        assert sorted((r.asker, r.range) for r in answers) == [(i, part) for i in range(askers) for part in range(4)]
+        for r in answers:
+            assert set(language_model._unpack(r.counts, r["size"]).tolist()) == {askers * (askers - 1) // 2}
+
+
 def test_no_training_rows_score_zero(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], DOCUMENT)
     rows = language_model.score_texts(docs, F.lit(False)).collect()

@@ -3,7 +3,8 @@
 Nothing of the model is left out, however rare, so it grows with the corpus and no task
 holds all of it. Texts are dealt into blocks. A block asks for the counts of just the
 words and word pairs it holds; ranges of their hashes add up what all blocks saw in
-training and answer. From the answer a block builds its own part of the automaton: a
+training and answer. With many blocks this goes up a tree: FAN_OUT blocks are added up
+first and ask as one, so a block sends no more rows however many others there are. From the answer a block builds its own part of the automaton: a
 state is the word read last, an arc a word seen after it, and a failure arc leads to the
 state without context at the weight that smoothing leaves over.
 """
@@ -24,6 +25,8 @@ from touchline.llm.words import hash_ranges, split_words, text_slices
 BLOCK_BYTES = 1 << 21
 #: How many words' worth of evidence the context-free estimate has in every state.
 PRIOR = 100.0
+#: Blocks that are added up together, and the most ranges that one of them sends to.
+FAN_OUT = 256
 END = 0
 _PAIR = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
 
@@ -91,35 +94,88 @@ def _unpack_all(packed: pa.ChunkedArray, sizes: pa.ChunkedArray) -> list[np.ndar
     return [_unpack(one, size) for one, size in zip(packed.to_pylist(), sizes.to_pylist())]
 
 
-def _ask(block: pa.Table, ranges: int) -> pa.Table:
-    """For each range of hashes, the block's n-grams in it and how often its training texts hold them."""
-    grams = Grams.of(block.column("text"))
-    train = np.repeat(block.column("train").to_numpy(), np.diff(grams.first))
-    seen = np.bincount(np.concatenate([grams.word[train], grams.pair[train]]), minlength=len(grams.hashes))
-    part = ((grams.hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    parts, at = np.unique(part, return_index=True)
-    cuts = np.append(at, len(part))
+def _cut(hashes: np.ndarray, splits: list[int]) -> np.ndarray:
+    """Which part of its range each hash is in, after ranges were split into so many parts, one split after another."""
+    within = hashes >> np.uint64(32)
+    for parts in splits[:-1]:
+        within = within * np.uint64(parts) & np.uint64(0xFFFFFFFF)
+    return (within * np.uint64(splits[-1]) >> np.uint64(32)).astype(np.int64)
+
+
+ASKED = "asker long, range long, size long, steps binary, counts binary"
+ANSWERED = "asker long, range long, size long, counts binary"
+
+
+def _send(asker: int, within: int, hashes: np.ndarray, counts: np.ndarray, splits: list[int]) -> pa.Table:
+    """Sorted n-grams of the range `within` and their counts, as a row for each part of that range."""
+    parts, at = np.unique(_cut(hashes, splits), return_index=True)
+    cuts = np.append(at, len(hashes))
     columns = {
-        "block": pa.array(np.full(len(parts), block.column("block")[0].as_py())),
-        "range": pa.array(parts.astype(np.int64)),
+        "asker": pa.array(np.full(len(parts), asker)),
+        "range": pa.array(within * splits[-1] + parts),
         "size": pa.array(np.diff(cuts)),
         # sorted hashes lie close together, so their steps are shorter than they are
-        "steps": pa.array([_pack(np.diff(grams.hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-        "counts": pa.array([_pack(seen[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        "steps": pa.array([_pack(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        "counts": pa.array([_pack(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
     }
     return pa.table(columns)
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """Counts over all blocks for the n-grams of one range, in the order in which each block asked."""
-    sizes = asked.column("size")
-    hashes = np.concatenate([np.cumsum(steps) for steps in _unpack_all(asked.column("steps"), sizes)])
-    distinct, which = np.unique(hashes, return_inverse=True)
+def _ask(block: pa.Table, splits: list[int]) -> pa.Table:
+    """The block's n-grams and how often its training texts hold them."""
+    grams = Grams.of(block.column("text"))
+    train = np.repeat(block.column("train").to_numpy(), np.diff(grams.first))
+    seen = np.bincount(np.concatenate([grams.word[train], grams.pair[train]]), minlength=len(grams.hashes))
+    return _send(block.column("block")[0].as_py(), 0, grams.hashes, seen, splits)
+
+
+def _distinct(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct n-grams of all rows, and which of them each row's are, row after row."""
+    hashes = [np.cumsum(steps) for steps in _unpack_all(asked.column("steps"), asked.column("size"))]
+    return np.unique(np.concatenate(hashes).view(np.uint64), return_inverse=True)
+
+
+def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    distinct, which = _distinct(asked)
     total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, which, np.concatenate(_unpack_all(asked.column("counts"), sizes)))
-    cuts = np.cumsum(sizes.to_numpy())[:-1]
-    packed = pa.array([_pack(counts) for counts in np.split(total[which], cuts)], pa.binary())
-    return asked.drop_columns(["steps", "counts"]).append_column("counts", packed)
+    np.add.at(total, which, np.concatenate(_unpack_all(asked.column("counts"), asked.column("size"))))
+    return distinct, which, total
+
+
+def _reply(asked: pa.Table, counts: np.ndarray) -> pa.Table:
+    """Each row's counts, in the order in which it asked."""
+    cuts = np.cumsum(asked.column("size").to_numpy())[:-1]
+    packed = pa.array([_pack(some) for some in np.split(counts, cuts)], pa.binary())
+    return asked.select(["asker", "range", "size"]).append_column("counts", packed)
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    _, which, total = _add_up(asked)
+    return _reply(asked, total[which])
+
+
+def _ask_as_one(asked: pa.Table, splits: list[int]) -> pa.Table:
+    distinct, _, total = _add_up(asked)
+    return _send(asked.column("group")[0].as_py(), asked.column("range")[0].as_py(), distinct, total, splits)
+
+
+def _pass_on(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answers to what was asked as one, for each of the rows behind it."""
+    answers = answers.sort_by("range")
+    total = np.concatenate(_unpack_all(answers.column("counts"), answers.column("size")))
+    return _reply(asked, total[_distinct(asked)[1]])
+
+
+def count_everywhere(asked: DataFrame, askers: int, splits: list[int]) -> DataFrame:
+    """Answers (asker, range, size, counts) to rows of ASKED: counts over all askers, which are numbered from 0."""
+    if askers <= FAN_OUT:
+        return asked.groupBy("range").applyInArrow(_answer, ANSWERED)
+    groups = -(-askers // FAN_OUT)
+    further = [*splits, min(groups, FAN_OUT)]
+    asked = asked.withColumn("group", F.floor(F.col("asker") / FAN_OUT)).groupBy("group", "range")
+    joint = asked.applyInArrow(lambda some: _ask_as_one(some, further), ASKED)
+    answers = count_everywhere(joint, groups, further).withColumn("within", F.floor(F.col("range") / further[-1]))
+    return asked.cogroup(answers.groupBy("asker", "within")).applyInArrow(_pass_on, ANSWERED)
 
 
 class Automaton(NamedTuple):
@@ -191,12 +247,11 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text:
     blocks = size // BLOCK_BYTES + 1
 
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
-    asked = rows.groupBy("block").applyInArrow(
-        lambda block: _ask(block, blocks), "block long, range long, size long, steps binary, counts binary"
-    )
-    answers = asked.groupBy("range").applyInArrow(_answer, "block long, range long, size long, counts binary")
+    splits = [min(blocks, FAN_OUT)]
+    asked = rows.groupBy("block").applyInArrow(lambda block: _ask(block, splits), ASKED)
+    answers = count_everywhere(asked, blocks, splits)
     id_type = rows.schema["id"].dataType.simpleString()
-    scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    scored = rows.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(
         lambda block, answer: _score(block, answer, total, distinct),
         f"id {id_type}, train boolean, n_tokens long, n_known long, base_score double, score double",
     )
