@@ -4,7 +4,8 @@ A source's share makes a number of copies for each of its documents, mostly a fr
 Pivotal rounding settles the fractions: of two documents, one randomly gives words to
 the other until one of them is whole, so expected copies hold and the source's words do
 not change. Bounded groups settle on their own, and what each leaves over meets the
-leftovers of other groups, up a tree, until one document of each source remains.
+leftovers of other groups, up a tree, until one document of each source remains. Only
+keys and sizes are settled; documents get their copies in one join at the end.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.store import stored
+from touchline.llm.store import row_key, stored
 
 #: Documents that are settled together.
 GROUP = 2000
+#: Repeated rows that are numbered in one go.
+_REPEATS = 1000
 #: Copies of a document that the mix may hold.
 MOST_COPIES = 2
 
@@ -105,7 +108,7 @@ def mix_sources(
     by weight as in share_words. Expected copies are equal within a source, and its words
     end within one document of its target, mostly a small one. `size` holds each row's words; rows
     without any get copies at random. Equal input gives equal copies. Columns of the
-    added names are replaced. `weights` names every source, so there are few of them.
+    added names are replaced. Repeated rows stay repeated, and each has copies of its own. `weights` names every source, so there are few of them.
     """
     spark = docs.sparkSession
     docs = docs.drop("source_size", "target", "copies")
@@ -116,16 +119,17 @@ def mix_sources(
     plan = [(s, words[s], target[s], target[s] / max(words[s], 1), -(-n // GROUP)) for s, _, n in sizes]
     source_type = docs.schema[source].dataType.simpleString()
     plan = spark.createDataFrame(plan, f"name {source_type}, source_size long, target double, rate double, groups long")
-    rows = docs.select(
-        F.struct(*docs.columns).alias("doc"),
-        F.col(source).alias("source"),
-        F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("double").alias("size"),
-        F.xxhash64(F.lit(seed), *docs.columns).alias("draw"),
-    )
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), row_key(docs).alias("key"))
+    words_in = F.greatest(F.coalesce(F.col("doc")[size], F.lit(0)), F.lit(0)).cast("double")
+    counted = keyed.groupBy("key", F.col("doc")[source].alias("source"), words_in.alias("size")).agg(F.count("*").alias("n"))
+    # repeated rows are numbered in two steps, as one list of all of them might not fit into a row
+    numbered = counted.withColumn("from", F.explode(F.sequence(F.lit(1).cast("long"), "n", F.lit(_REPEATS).cast("long"))))
+    numbered = numbered.withColumn("i", F.explode(F.sequence("from", F.least("n", F.col("from") + _REPEATS - 1))))
+    rows = numbered.withColumn("draw", F.xxhash64(F.lit(seed), "key", "i"))
     chance = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
     fraction = F.col("rate") - F.floor("rate")
     rows = rows.join(F.broadcast(plan), rows.source.eqNullSafe(plan.name)).select(
-        "doc",
+        "key",
         "source",
         "size",
         "source_size",
@@ -149,4 +153,5 @@ def mix_sources(
     for level in done[1:]:
         mixed = mixed.union(level)
     copies = F.col("copies") + F.col("fraction").cast("int")
-    return mixed.select("doc.*", "source_size", "target", copies.alias("copies"))
+    mixed = mixed.select("key", "source_size", "target", copies.alias("copies"))
+    return keyed.dropDuplicates(["key"]).join(mixed, "key").select("doc.*", "source_size", "target", "copies")
