@@ -41,7 +41,9 @@ def _plain_groups(prints: list[int], most: int) -> list[int]:
     return group
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("common", [1000, 20, 1])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(simhash, "COMMON", common)
     rng = random.Random(1)
     texts = [None, "", "one", "One", *(_prose(rng, 200) for _ in range(20))]
     for text in texts[4:14]:

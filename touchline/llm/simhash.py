@@ -25,6 +25,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 #: Most fingerprints of one key that are compared in one piece; larger keys are compared block by block.
 BLOCK = 2000
+#: A fingerprint with more than one of so many rows is common; there are fewer such fingerprints than this.
+COMMON = 1000
 #: (bits from the chain's start, most differing bits among them), for three differing bits on eight segments.
 CHAIN = ((40, 1), (56, 2), (64, 3))
 
@@ -145,12 +147,17 @@ def near_duplicates(
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     marked = stored(fingerprints(rows, "text", shingle_words), "fingerprints")
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min("id").alias("least_id")), "distinct-fingerprints")
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min("id").alias("least_id"), F.count("*").alias("n")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(distinct.select("fingerprint")))
     linked = groups.join(distinct, groups.node == distinct.fingerprint)
     named = linked.groupBy("component").agg(F.min("least_id").alias("group_id"))
     names = groups.join(named, "component").select(F.col("node").alias("fingerprint"), "group_id")
     names = distinct.join(names, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "least_id").alias("component")
+        "fingerprint", F.coalesce("group_id", "least_id").alias("component"), "n"
     )
-    return marked.join(names, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component")
+    # rows of a common fingerprint would all meet in one task, so these few names go to the rows
+    rows_of_common = (distinct.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common = F.broadcast(names.where(F.col("n") > rows_of_common))
+    others = marked.join(F.broadcast(distinct.where(F.col("n") > rows_of_common)), "fingerprint", "left_anti")
+    named = marked.join(common, "fingerprint").union(others.join(names.where(F.col("n") <= rows_of_common), "fingerprint"))
+    return named.select(F.col("id").alias(id_column), "fingerprint", "component")
