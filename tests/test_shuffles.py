@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from touchline.operators import history, staging
+from touchline.operators import history, quality, staging
 
 RAW = "date string, hometeam string, awayteam string, fthg string, ftag string, ftr string, league string, season string"
 
@@ -28,3 +28,8 @@ def test_form_before_match_needs_no_join(team_rows, capsys):
     # repeated rows stay, at their venue
     sides = ["match_id", "team", "venue"]
     assert sorted(form.select(sides).collect()) == sorted(team_rows.select(sides).collect())
+
+
+def test_days_are_grouped_after_the_shuffle(team_rows, capsys):
+    text = plan(quality.same_day_conflicts(team_rows), capsys)
+    assert text.count("Exchange") == 1 and "Aggregate" not in text.split("Exchange")[1]

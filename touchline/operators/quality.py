@@ -193,10 +193,16 @@ def team_name_variants(raw: DataFrame) -> DataFrame:
 
 
 def same_day_conflicts(tm: DataFrame) -> DataFrame:
-    """Teams with more than one distinct match on one day of a season and league."""
+    """Teams with more than one distinct match on one day of a season and league.
+
+    Hardly any rows share a day, so they are brought together before they are grouped:
+    grouping them first would sort every row on its way and save nothing.
+    """
+    day = ["season", "league", "team", "match_date"]
     return (
         tm.where(F.col("match_date").isNotNull())
-        .groupBy("season", "league", "team", "match_date")
+        .repartition(*day)
+        .groupBy(*day)
         .agg(F.array_sort(F.collect_set("match_id")).alias("match_ids"))
         .where(F.size("match_ids") > 1)
         .select("season", "league", "team", "match_date", F.size("match_ids").cast("long").alias("matches"), "match_ids")
