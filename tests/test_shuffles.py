@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from touchline.operators import history, quality, staging
+from touchline.operators import history, marts, quality, staging
 
 RAW = "date string, hometeam string, awayteam string, fthg string, ftag string, ftr string, league string, season string"
 
@@ -30,6 +30,11 @@ def test_form_before_match_needs_no_join(team_rows, capsys):
     assert sorted(form.select(sides).collect()) == sorted(team_rows.select(sides).collect())
 
 
+def test_newest_matches_are_sorted_after_the_shuffle(team_rows, capsys):
+    text = plan(marts.last_n_matches(team_rows), capsys)
+    assert text.count("Exchange") == 1 and "Sort" not in text.split("Exchange")[1]
+
+
 def test_days_are_grouped_after_the_shuffle(team_rows, capsys):
     text = plan(quality.same_day_conflicts(team_rows), capsys)
     assert text.count("Exchange") == 1 and "Aggregate" not in text.split("Exchange")[1]
