@@ -41,3 +41,17 @@ def test_distinct_names_are_numbered(spark):
     df = spark.createDataFrame([(f"n{i % 50:03d}",) for i in range(200)] + [("",), (None,)], "name string")
     got = [tuple(r) for r in number_distinct(df, "name").orderBy("position").collect()]
     assert got == [(1, "")] + [(i + 2, f"n{i:03d}") for i in range(50)]
+
+
+def test_rows_are_worked_out_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(value):
+        calls.add(1)
+        return value
+
+    df = spark.range(100).select(F.lit("g").alias("g"), counted(F.col("id").cast("int")).alias("points"), "id")
+    got = number_rows(df, ["g"], {"pos": Order({"points": F.col("points").desc()}, [F.col("id").asc()])})
+    assert {(r.id, r.pos) for r in got.collect()} == {(i, 100 - i) for i in range(100)}
+    assert calls.value == 100
