@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
-from touchline.operators import history, marts, quality, staging
+from touchline.operators import cleaning, forecast, history, marts, quality, records, staging
 
 RAW = "date string, hometeam string, awayteam string, fthg string, ftag string, ftr string, league string, season string"
 
@@ -38,3 +40,12 @@ def test_newest_matches_are_sorted_after_the_shuffle(team_rows, capsys):
 def test_days_are_grouped_after_the_shuffle(team_rows, capsys):
     text = plan(quality.same_day_conflicts(team_rows), capsys)
     assert text.count("Exchange") == 1 and "Aggregate" not in text.split("Exchange")[1]
+
+
+def test_rows_are_judged_without_parsing_dates_again(spark, capsys):
+    raw = spark.createDataFrame([("01/09/2026", "a", "b", "1", "0", "H", "L", "2627")], RAW)
+    matches, quarantined = cleaning.clean_matches(staging.stage_matches(raw))
+    assert matches.count() == 1 and quarantined.count() == 0
+    filters = [line for line in plan(quarantined, capsys).splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
+    assert "Exchange" not in plan(matches, capsys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import normal_name
 from touchline.operators.quality import outside_season, score_issue
+from touchline.session import stored
 
 GROUP = ["season", "league"]
 MATCH = [*GROUP, "match_date", "home_team", "away_team"]
@@ -16,27 +17,30 @@ def _same(columns: list[str], suffix: str) -> list[Column]:
     return [F.col(c).eqNullSafe(F.col(c + suffix)) for c in columns]
 
 
-def common_spellings(staged: DataFrame) -> DataFrame:
-    """For names of a league season written in several ways: the normal form and the commonest spelling.
+def other_spellings(staged: DataFrame) -> DataFrame:
+    """(season, league, name, spelling): names of a league season that are written in another way more often.
 
-    On a tie the first spelling by code points counts.
+    Names are the same if their normal forms are. On a tie the first spelling by code points counts.
     """
     names = staged.select(*GROUP, F.explode(F.array("home_team", "away_team")).alias("name"))
     counted = names.groupBy(*GROUP, "name").agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        counted.groupBy(*GROUP, normal_name("name").alias("normal"))
-        .agg(F.min_by("name", F.struct(-F.col("_rows"), "name")).alias("spelling"), F.count("name").alias("_spellings"))
-        .where(F.col("_spellings") > 1)
-        .drop("_spellings")
+    teams = counted.groupBy(*GROUP, normal_name("name").alias("_normal")).agg(
+        F.min_by("name", F.struct(-F.col("_rows"), "name")).alias("spelling"), F.collect_list("name").alias("_names")
     )
+    several = teams.where(F.size("_names") > 1).select(*GROUP, F.explode("_names").alias("name"), "spelling")
+    return several.where(F.col("name") != F.col("spelling"))
 
 
 def unify_names(staged: DataFrame) -> DataFrame:
-    """Staged rows with one spelling for each team of a league season."""
-    spellings = common_spellings(staged)
+    """Staged rows with one spelling for each team of a league season.
+
+    Few names need another spelling. They are stored first, so that their true size is known
+    and matches need not be moved to meet them.
+    """
+    spellings = stored(other_spellings(staged), "spellings")
     for team in ("home_team", "away_team"):
         known = spellings.select(*[F.col(c).alias(f"{c}_{team}") for c in spellings.columns])
-        same = _same(GROUP, f"_{team}") + [normal_name(team) == F.col(f"normal_{team}")]
+        same = _same(GROUP, f"_{team}") + [F.col(team) == F.col(f"name_{team}")]
         staged = staged.join(known, same, "left").withColumn(team, F.coalesce(f"spelling_{team}", team)).drop(*known.columns)
     return staged
 
@@ -47,6 +51,7 @@ def clean_matches(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rows without a valid date, dated outside their season or with a result that does not fit
     the score are quarantined; so are all rows of a match that disagree on score or result.
     Quarantined rows also have their teams as they were written, in `listed_home` and `listed_away`.
+    Matches are worked out once and stored, since most uses read them several times.
     """
     reasons = F.array(
         F.when(F.col("match_date").isNull(), "bad_date"),
@@ -54,14 +59,17 @@ def clean_matches(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(score_issue().isNotNull(), "score_conflict"),
     )
     listed = staged.withColumns({"listed_home": F.col("home_team"), "listed_away": F.col("away_team")})
-    rows = unify_names(listed).withColumn("reasons", F.array_compact(reasons))
+    # generated, not plain: a filter on a plain column repeats its whole expression, and each date is parsed many times
+    rows = unify_names(listed).select("*", F.inline(F.array(F.struct(F.array_compact(reasons).alias("reasons")))))
     sound = rows.where(F.size("reasons") == 0)
     outcome = F.struct("home_goals", "away_goals", "result")
-    matches = sound.groupBy(*MATCH).agg(
-        F.min(outcome).alias("_low"), F.max(outcome).alias("_high"), F.count(F.lit(1)).alias("copies")
+    # few rows are repeats, so they are grouped after they have met, not before
+    found = sound.select(*MATCH, outcome.alias("_outcome")).repartition(*MATCH).groupBy(*MATCH).agg(
+        F.min("_outcome").alias("_low"), F.max("_outcome").alias("_high"), F.count(F.lit(1)).alias("copies")
     )
+    matches = stored(found, "matches")
     agree = F.col("_low").eqNullSafe(F.col("_high"))
-    disputed = matches.where(~agree).select(*[F.col(c).alias(c + "_disputed") for c in MATCH])
+    disputed = stored(matches.where(~agree).select(*[F.col(c).alias(c + "_disputed") for c in MATCH]), "disputed-matches")
     contradictory = sound.join(disputed, _same(MATCH, "_disputed"), "left_semi")
     quarantined = rows.where(F.size("reasons") > 0).unionByName(
         contradictory.withColumn("reasons", F.array(F.lit("contradictory")))
