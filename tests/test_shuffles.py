@@ -49,3 +49,16 @@ def test_rows_are_judged_without_parsing_dates_again(spark, capsys):
     filters = [line for line in plan(quarantined, capsys).splitlines() if "Filter" in line]
     assert filters and not any("RLIKE" in line for line in filters)
     assert "Exchange" not in plan(matches, capsys)
+
+
+def decided(spark):
+    columns = "season string, league string, match_date date, home_team string, away_team string, home_goals int, away_goals int, result string"
+    return spark.createDataFrame([("2627", "L", date(2026, 9, 1), "a", "b", 2, 0, "H")], columns)
+
+
+def test_runs_are_worked_out_once(spark, capsys):
+    book = records.record_book(decided(spark))
+    assert "Window" not in plan(book, capsys)
+    assert {(r.record, r.team) for r in book.collect()} == {
+        ("biggest_win", "a"), ("most_goals", "a"), ("winning_run", "a"), ("unbeaten_run", "a"), ("winless_run", "b")
+    }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators import staging
+from touchline.session import stored
 
 #: The form letters that keep each run going.
 RUNS = {"winning_run": "W", "unbeaten_run": "WD", "winless_run": "DL"}
@@ -57,9 +58,13 @@ def result_runs(decided: DataFrame) -> DataFrame:
 
 
 def record_book(matches: DataFrame) -> DataFrame:
-    """One row per league, record and holder; shared records have several, records of 0 none."""
+    """One row per league, record and holder; shared records have several, records of 0 none.
+
+    Runs are stored, since they are read for the records and again for their holders.
+    """
     decided = matches.where(F.col("result").isin("H", "D", "A"))
-    feats = [df.withColumn("value", F.col("value").cast("long")).select(_COLUMNS) for df in (match_feats(decided), result_runs(decided))]
+    kinds = match_feats(decided), stored(result_runs(decided), "runs")
+    feats = [df.withColumn("value", F.col("value").cast("long")).select(_COLUMNS) for df in kinds]
     feats = feats[0].unionByName(feats[1]).where("value > 0")
     best = feats.groupBy("league", "record").agg(F.max("value").alias("value"))
     best = best.select(*[F.col(c).alias(f"_{c}") for c in best.columns])
