@@ -62,3 +62,9 @@ def test_runs_are_worked_out_once(spark, capsys):
     assert {(r.record, r.team) for r in book.collect()} == {
         ("biggest_win", "a"), ("most_goals", "a"), ("winning_run", "a"), ("unbeaten_run", "a"), ("winless_run", "b")
     }
+
+
+def test_team_totals_are_worked_out_once(spark, capsys):
+    progress = forecast.season_so_far(forecast.team_results(decided(spark)), date(2027, 1, 5), "2627")
+    assert "Aggregate" not in plan(progress, capsys)
+    assert {(r.team, r.points) for r in progress.collect()} == {("a", 3), ("b", 0)}

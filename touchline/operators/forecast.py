@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import previous_season, season_start
 from touchline.operators import staging
+from touchline.session import stored
 
 GROUP = ["season", "league"]
 TEAM = [*GROUP, "team"]
@@ -57,7 +58,7 @@ def season_so_far(results: DataFrame, cutoff: date, season: str) -> DataFrame:
     """For each team season: totals up to the cutoff day, what came later, and the features."""
     early = F.col("match_date") <= _same_day(cutoff, season)
     home = F.col("venue") == "home"
-    totals = results.groupBy(*TEAM).agg(
+    totals = stored(results.groupBy(*TEAM).agg(
         F.count_if(early).alias("played"),
         F.count_if(early & home).alias("home_played"),
         F.coalesce(F.sum(F.when(early, F.col("points"))), F.lit(0)).cast("long").alias("points"),
@@ -65,7 +66,7 @@ def season_so_far(results: DataFrame, cutoff: date, season: str) -> DataFrame:
         F.count_if(~early).alias("later"),
         F.count_if(~early & home).alias("home_later"),
         F.coalesce(F.sum(F.when(~early, F.col("points"))), F.lit(0)).alias("later_points"),
-    )
+    ), "team-totals")
     trust = F.col("played") + GUESS_MATCHES
     before = totals.select(
         F.col("season").alias("_before"), "league", "team",
@@ -223,9 +224,9 @@ def season_forecast(matches: DataFrame, season: str, cutoff: date) -> DataFrame:
     known = matches.where(
         (season_start("season") < season_start(F.lit(season)))
         | ((F.col("season") == season) & (F.col("match_date") <= F.lit(cutoff)))
-    ).checkpoint()
-    listed = known.where(F.col("season") == season)
-    progress = season_so_far(team_results(known), cutoff, season).checkpoint()
+    )
+    listed = stored(known.where(F.col("season") == season), "season-matches")
+    progress = stored(season_so_far(team_results(known), cutoff, season), "progress")
     strength = fit_strength(progress.where(F.col("season") != season))
 
     sides = staging.team_sides(listed.where(F.col("result").isin("H", "D", "A")), ["league"])
