@@ -68,3 +68,12 @@ def test_team_totals_are_worked_out_once(spark, capsys):
     progress = forecast.season_so_far(forecast.team_results(decided(spark)), date(2027, 1, 5), "2627")
     assert "Aggregate" not in plan(progress, capsys)
     assert {(r.team, r.points) for r in progress.collect()} == {("a", 3), ("b", 0)}
+
+
+def test_form_moves_short_rows(team_rows, capsys, monkeypatch):
+    found = []
+    last_n_matches = marts.last_n_matches
+    monkeypatch.setattr(marts, "last_n_matches", lambda tm, *more: found.append(tm) or last_n_matches(tm, *more))
+    assert marts.team_form(team_rows).count() == 4
+    types = dict(found[0].dtypes)
+    assert types["match_id"] == "binary" and not {"letter", "points", "opponent"} & set(types)
