@@ -77,3 +77,16 @@ def test_form_moves_short_rows(team_rows, capsys, monkeypatch):
     assert marts.team_form(team_rows).count() == 4
     types = dict(found[0].dtypes)
     assert types["match_id"] == "binary" and not {"letter", "points", "opponent"} & set(types)
+
+
+def test_repeated_matches_are_merged_without_sorting(spark, capsys, monkeypatch):
+    raw = [("01/09/2026", "a", "b", home, away, result, "L", "2627") for home, away, result in [("1", "0", "H"), ("1", "0", "H")]]
+    raw += [("02/09/2026", "a", "b", None, None, None, "L", "2627"), ("03/09/2026", "a", "b", "1", "1", "D", "L", "2627")]
+    raw += [("03/09/2026", "a", "b", "1", None, None, "L", "2627")]
+    plans, stored = {}, cleaning.stored
+    monkeypatch.setattr(cleaning, "stored", lambda df, name: plans.update({name: plan(df, capsys)}) or stored(df, name))
+    matches, quarantined = cleaning.clean_matches(staging.stage_matches(spark.createDataFrame(raw, RAW)))
+    assert "HashAggregate" in plans["matches"] and "Sort" not in plans["matches"]
+    found = {(r.match_date.day, r.home_goals, r.away_goals, r.result, r.copies) for r in matches.collect()}
+    assert found == {(1, 1, 0, "H", 2), (2, None, None, None, 1)}
+    assert [r.reasons for r in quarantined.collect()] == [["contradictory"]] * 2

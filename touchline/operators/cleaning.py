@@ -62,16 +62,18 @@ def clean_matches(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     # generated, not plain: a filter on a plain column repeats its whole expression, and each date is parsed many times
     rows = unify_names(listed).select("*", F.inline(F.array(F.struct(F.array_compact(reasons).alias("reasons")))))
     sound = rows.where(F.size("reasons") == 0)
-    outcome = F.struct("home_goals", "away_goals", "result")
     # few rows are repeats, so they are grouped after they have met, not before
-    found = sound.select(*MATCH, outcome.alias("_outcome")).repartition(*MATCH).groupBy(*MATCH).agg(
-        F.min("_outcome").alias("_low"), F.max("_outcome").alias("_high"), F.count(F.lit(1)).alias("copies")
-    )
-    matches = stored(found, "matches")
-    agree = F.col("_low").eqNullSafe(F.col("_high"))
+    goals, rows_of_match = ["home_goals", "away_goals"], F.count(F.lit(1))
+    met = sound.select(*MATCH, *goals).repartition(*MATCH).groupBy(*MATCH)
+    equal = [(F.min(c) == F.max(c)) & (F.count(c) == rows_of_match) | (F.count(c) == 0) for c in goals]
+    found = met.agg(*[F.min(c).alias(c) for c in goals], rows_of_match.alias("copies"), (equal[0] & equal[1]).alias("_agree"))
+    matches, agree = stored(found, "matches"), F.col("_agree")
     disputed = stored(matches.where(~agree).select(*[F.col(c).alias(c + "_disputed") for c in MATCH]), "disputed-matches")
     contradictory = sound.join(disputed, _same(MATCH, "_disputed"), "left_semi")
     quarantined = rows.where(F.size("reasons") > 0).unionByName(
         contradictory.withColumn("reasons", F.array(F.lit("contradictory")))
     )
-    return matches.where(agree).select(*MATCH, "_low.*", "copies"), quarantined
+    # sound rows have the result that their score says
+    home, away = F.col("home_goals"), F.col("away_goals")
+    result = F.when(home > away, "H").when(home < away, "A").when(home == away, "D")
+    return matches.where(agree).select(*MATCH, *goals, result.alias("result"), "copies"), quarantined

@@ -9,7 +9,6 @@ over many tasks. A task holds one number per team of a group, not its matches.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,26 +32,35 @@ def team_ratings(matches: DataFrame, k: float = 20.0) -> DataFrame:
     groups = linked_teams(decided).withColumnRenamed("team", "home_team")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        group, ratings, played, found = None, {}, {}, []
-        for (league, name, day), today in groupby(rows, key=lambda row: row[:3]):
-            if (league, name) != group:
-                group, ratings, played = (league, name), {}, {}
-            changes = {}
-            for *_, home, away, result in today:
+        won, group, today = {"H": 1.0, "D": 0.5, "A": 0.0}, None, None
+        ratings, played, changes, found = {}, {}, {}, []
+
+        def end_day() -> None:
+            for team, change in changes.items():
+                ratings[team] = rating = ratings.get(team, START) + change
+                found.append((group[0], team, today, played[team], rating))
+            changes.clear()
+
+        for batch in batches:
+            # by way of numpy, since to_pylist would take longer than the ratings
+            columns = [c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns]
+            for league, name, day, home, away, result in zip(*columns):
+                if day != today or (league, name) != group:
+                    end_day()
+                    today = day
+                    if (league, name) != group:
+                        group, ratings, played = (league, name), {}, {}
                 gap = ratings.get(away, START) - ratings.get(home, START)
-                won = {"H": 1.0, "D": 0.5, "A": 0.0}[result]
-                change = k * (won - 1 / (1 + 10 ** (gap / 400)))
+                change = k * (won[result] - 1 / (1 + 10 ** (gap / 400)))
                 changes[home] = changes.get(home, 0.0) + change
                 changes[away] = changes.get(away, 0.0) - change
-                for team in {home, away}:
-                    played[team] = played.get(team, 0) + 1
-            for team, change in changes.items():
-                ratings[team] = ratings.get(team, START) + change
-                found.append((league, team, day, played[team], ratings[team]))
-            if len(found) > 10_000:
+                played[home] = played.get(home, 0) + 1
+                if away != home:
+                    played[away] = played.get(away, 0) + 1
+            if found:
                 yield batch_of(found)
-                found = []
+                found.clear()
+        end_day()
         yield batch_of(found)
 
     types = [pa.string(), pa.string(), pa.date32(), pa.int64(), pa.float64()]
