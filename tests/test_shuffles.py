@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.operators import cleaning, forecast, history, marts, quality, records, staging
 
@@ -90,3 +91,22 @@ def test_repeated_matches_are_merged_without_sorting(spark, capsys, monkeypatch)
     found = {(r.match_date.day, r.home_goals, r.away_goals, r.result, r.copies) for r in matches.collect()}
     assert found == {(1, 1, 0, "H", 2), (2, None, None, None, 1)}
     assert [r.reasons for r in quarantined.collect()] == [["contradictory"]] * 2
+
+
+def test_old_matches_are_left_out_before_the_shuffle(spark, capsys, monkeypatch):
+    monkeypatch.setattr(marts, "STRETCH", 15)
+    days = [date(2026, 9, day) for day in (4, 1, 9, 6, 9, 2)]
+    teams = [("2627", "L", "a"), ("2627", "L", None), (None, "L", "a"), ("2627", "M", "a")]
+    rows = [(*team, day, f"{n}") for n, day in enumerate(days) for team in teams]
+    rows += [("2627", "L", "b", day, "undated") for day in (None, days[0], days[1])]
+    tm = spark.createDataFrame(rows, "season string, league string, team string, match_date date, match_id string")
+    tm = tm.coalesce(1).withColumns({"venue": F.lit("home"), "result": F.lit("H"), "goals_for": F.lit(1), "goals_against": F.lit(0)})
+
+    few = marts.without_old_matches(tm, 1, ["season", "league", "team"])
+    # the newest of each stretch, and all of the same day
+    assert few.count() < len(rows) and few.where("match_date = '2026-09-09'").count() == 2 * len(teams)
+    newest = marts.last_n_matches(tm, 2)
+    found = {(r.season, r.league, r.team, r.rn, r.match_date) for r in newest.collect()}
+    expected = {(*team, rn, days[2]) for team in teams for rn in (1, 2)}
+    assert found == expected | {("2627", "L", "b", 1, None), ("2627", "L", "b", 2, days[0])}
+    assert "MapInArrow" in plan(newest, capsys).split("Exchange")[1]
